@@ -123,33 +123,39 @@ def running_total(
 def fill_sections(
     df: DataFrame,
     is_header: Column,
+    carry: dict,
     by: str = "source",
     position: str = "row_no",
-    name: str = "header_row_no",
     block_size: int = DEFAULT_BLOCK,
 ) -> DataFrame:
-    """Gives every row the position of the nearest header row at or above it in its
-    ``by`` group (null above the first header), and a flag ``_is_header``.
+    """Hands values of header rows down to the rows below them.
+
+    Every row gets ``header_row_no``, the position of the nearest header at or above it
+    in its ``by`` group (null above the first header), the ``carry`` columns computed on
+    that header row, and the flag ``is_header``.
 
     Blocks of ``block_size`` positions are filled locally with ``last(ignorenulls)``;
     the last header of each block is carried into later blocks of the same group by a
     window over the small block table, so one large sheet is spread over many tasks.
+    A header whose carried values are null still starts a new section.
     """
+    header = F.when(is_header, F.struct(F.col(position).alias("_p"), *[c.alias(n) for n, c in carry.items()]))
     keyed = df.withColumns(
         {
-            "_is_header": is_header,
+            "is_header": is_header,
             "_blk": F.floor(F.col(position) / F.lit(block_size)),
+            "_h": header,
         }
-    ).withColumn("_hpos", F.when(F.col("_is_header"), F.col(position)))
+    )
     local_w = (
         Window.partitionBy(by, "_blk")
         .orderBy(position)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    local = keyed.withColumn("_local", F.last("_hpos", ignorenulls=True).over(local_w))
-    carry = (
+    local = keyed.withColumn("_local", F.last("_h", ignorenulls=True).over(local_w))
+    blocks = (
         keyed.groupBy(by, "_blk")
-        .agg(F.max("_hpos").alias("_last"))
+        .agg(F.max("_h").alias("_last"))
         .withColumn(
             "_carry",
             F.last("_last", ignorenulls=True).over(
@@ -158,8 +164,7 @@ def fill_sections(
         )
         .drop("_last")
     )
-    return (
-        local.join(carry, [by, "_blk"], "left")
-        .withColumn(name, F.coalesce(F.col("_local"), F.col("_carry")))
-        .drop("_blk", "_hpos", "_local", "_carry")
-    )
+    filled = local.join(blocks, [by, "_blk"], "left").withColumn("_f", F.coalesce("_local", "_carry"))
+    return filled.withColumns(
+        {"header_row_no": F.col("_f._p"), **{n: F.col(f"_f.{n}") for n in carry}}
+    ).drop("_blk", "_h", "_local", "_carry", "_f")
