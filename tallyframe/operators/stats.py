@@ -259,30 +259,79 @@ def kde(df: DataFrame, cols, grid: int = 200, bins: int = 30) -> DataFrame:
 
 def correlation_matrix(df: DataFrame, cols) -> DataFrame:
     """Pearson r for every ordered pair of columns, on the rows where both are non-null;
-    null for fewer than two such rows or a constant column. One aggregate pass over the
-    data computes every pair's co-moments."""
+    null for fewer than two such rows or a column constant over them.
+
+    A first aggregate gives each column's mean. Every task then turns its Arrow batches
+    into shifted co-moment sums for all pairs at once (one matrix product per batch)
+    and emits one row per pair; a ``groupBy`` on the pair adds the partial sums of all
+    tasks. Shifting by the mean keeps the sums free of cancellation.
+    """
+    import numpy as np
+    import pandas as pd
+
     cols = list(cols)
-    aggs = []
-    pairs = {}
-    for i, a in enumerate(cols):
-        for j in range(i, len(cols)):
-            b = cols[j]
-            x, y = F.col(a).cast("double"), F.col(b).cast("double")
-            tag = f"{i}_{j}"
-            aggs += [
-                F.regr_count(y, x).alias(f"_n{tag}"),
-                F.regr_sxx(y, x).alias(f"_sxx{tag}"),
-                F.regr_syy(y, x).alias(f"_syy{tag}"),
-                F.regr_sxy(y, x).alias(f"_sxy{tag}"),
-            ]
-            pairs[(i, j)] = tag
-    row = df.agg(*aggs)
-    structs = []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            tag = pairs[(min(i, j), max(i, j))]
-            n, sxx, syy, sxy = (F.col(f"_{p}{tag}") for p in ("n", "sxx", "syy", "sxy"))
-            valid = (n >= 2) & (sxx > 0) & (syy > 0)
-            r = F.lit(1.0) if i == j else F.least(F.greatest(sxy / F.sqrt(sxx * syy), F.lit(-1.0)), F.lit(1.0))
-            structs.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.when(valid, r).alias("r")))
-    return row.select(F.inline(F.array(*structs)))
+    k = len(cols)
+    means = df.agg(*[F.avg(F.col(c).cast("double")).alias(f"_m{i}") for i, c in enumerate(cols)]).first()
+    shift = np.array([0.0 if means[i] is None else float(means[i]) for i in range(k)])
+    values = df.select(*[F.col(c).cast("double").alias(f"_x{i}") for i, c in enumerate(cols)])
+    ii, jj = np.meshgrid(np.arange(k), np.arange(k), indexing="ij")
+
+    def partial_moments(batches):
+        n = np.zeros((k, k))
+        s = np.zeros((k, k))
+        q = np.zeros((k, k))
+        p = np.zeros((k, k))
+        lo = np.full((k, k), np.inf)
+        hi = np.full((k, k), -np.inf)
+        seen = False
+        for batch in batches:
+            if batch.empty:
+                continue
+            seen = True
+            x = batch.to_numpy(dtype=float, na_value=np.nan) - shift
+            present = ~np.isnan(x)
+            z = np.where(present, x, 0.0)
+            m = present.astype(float)
+            n += m.T @ m
+            s += z.T @ m
+            q += (z * z).T @ m
+            p += z.T @ z
+            for b in range(k):
+                rows = present[:, b]
+                if rows.any():
+                    sub = np.where(present[rows], x[rows], np.nan)
+                    with np.errstate(all="ignore"):
+                        lo[:, b] = np.fmin(lo[:, b], np.nanmin(np.where(np.isnan(sub), np.inf, sub), axis=0))
+                        hi[:, b] = np.fmax(hi[:, b], np.nanmax(np.where(np.isnan(sub), -np.inf, sub), axis=0))
+        if seen:
+            yield pd.DataFrame(
+                {
+                    "i": ii.ravel(), "j": jj.ravel(), "n": n.ravel(), "s": s.ravel(), "q": q.ravel(),
+                    "p": p.ravel(), "lo": lo.ravel(), "hi": hi.ravel(),
+                }
+            )
+
+    schema = "i long, j long, n double, s double, q double, p double, lo double, hi double"
+    sums = (
+        values.mapInPandas(partial_moments, schema)
+        .groupBy("i", "j")
+        .agg(*[F.sum(c).alias(c) for c in ("n", "s", "q", "p")], F.min("lo").alias("lo"), F.max("hi").alias("hi"))
+    )
+    a = sums.alias("a")
+    b = sums.select(*[F.col(c).alias(f"t_{c}") for c in sums.columns]).alias("b")
+    paired = a.join(b, (F.col("a.i") == F.col("b.t_j")) & (F.col("a.j") == F.col("b.t_i")))
+    n = F.col("a.n")
+    sxx = F.col("a.q") - F.col("a.s") * F.col("a.s") / n
+    syy = F.col("b.t_q") - F.col("b.t_s") * F.col("b.t_s") / n
+    sxy = F.col("a.p") - F.col("a.s") * F.col("b.t_s") / n
+    varies = (F.col("a.hi") > F.col("a.lo")) & (F.col("b.t_hi") > F.col("b.t_lo"))
+    valid = (n >= 2) & varies & (sxx > 0) & (syy > 0)
+    r = F.when(F.col("a.i") == F.col("a.j"), F.lit(1.0)).otherwise(
+        F.least(F.greatest(sxy / F.sqrt(sxx * syy), F.lit(-1.0)), F.lit(1.0))
+    )
+    names = F.array(*[F.lit(c) for c in cols])
+    return paired.select(
+        F.element_at(names, F.col("a.i").cast("int") + 1).alias("col_a"),
+        F.element_at(names, F.col("a.j").cast("int") + 1).alias("col_b"),
+        F.when(valid, r).alias("r"),
+    )
