@@ -46,22 +46,21 @@ def cumulative_asof_join(
     The daily sums and the checkpoints are then unioned and a running sum over each key,
     ordered by day with events before checkpoints of the same day, gives the total at
     every checkpoint. One shuffle on the key feeds that window, and a key holds at most
-    one row per day plus its checkpoints there. Checkpoints with no event get 0 and a
-    count of 0.
+    one row per day plus its checkpoints there. The result stays hash-partitioned on
+    ``key``, so later aggregates and windows on the key need no further shuffle.
+    Checkpoints with no event get 0 and a count of 0.
     """
     daily = (
         events.where(F.col(value).isNotNull())
-        .groupBy(F.col(key).alias("_k"), F.to_date(F.col(event_at)).alias("_day"))
+        .groupBy(F.col(key), F.to_date(F.col(event_at)).alias("_day"))
         .agg(F.sum(value).alias("_v"), F.count(F.lit(1)).alias("_n"))
         .withColumn("_kind", F.lit(0))
     )
     value_type = daily.schema["_v"].dataType
-    ck = checkpoints.withColumns(
-        {"_k": F.col(key), "_day": F.to_date(F.col(at)), "_kind": F.lit(1)}
-    )
+    ck = checkpoints.withColumns({"_day": F.to_date(F.col(at)), "_kind": F.lit(1)})
     stacked = ck.unionByName(daily, allowMissingColumns=True)
     running = (
-        Window.partitionBy("_k")
+        Window.partitionBy(key)
         .orderBy("_day", "_kind")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
@@ -73,5 +72,5 @@ def cumulative_asof_join(
             }
         )
         .where(F.col("_kind") == 1)
-        .drop("_k", "_day", "_kind", "_v", "_n")
+        .drop("_day", "_kind", "_v", "_n")
     )

@@ -104,17 +104,42 @@ def non_numeric_values(df: DataFrame, cols, id_col: str) -> DataFrame:
     )
 
 
+def distinct_counts(df: DataFrame, cols) -> DataFrame:
+    """Per column: distinct values, null counted as one value.
+
+    The columns are exploded into (column, value) cells and deduplicated by one
+    aggregate, so a map-side partial aggregate removes repeats before the shuffle and
+    no row is copied once per distinct count.
+    """
+    cols = list(cols)
+    if not cols:
+        return df.sparkSession.createDataFrame([], "column_name string, n_unique bigint")
+    cells = F.explode(
+        F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in cols])
+    )
+    return (
+        df.select(cells.alias("_c"))
+        .select("_c.column_name", "_c.value")
+        .distinct()
+        .groupBy("column_name")
+        .agg(F.count(F.lit(1)).alias("n_unique"))
+    )
+
+
 def column_profile(df: DataFrame, qualitative_hint: str = "released", exclude=()) -> DataFrame:
     """Per column: type, qualitative or quantitative class, distinct values (text columns,
-    null counted as one value), min, max, mean, sample std (numeric columns) and nulls."""
+    null counted as one value), min, max, mean, sample std (numeric columns) and nulls.
+
+    Range, mean, spread and null counts come from one wide aggregate; distinct counts of
+    the text columns from :func:`distinct_counts`; the two small results are joined on
+    the column name.
+    """
     fields = _columns(df, exclude)
     aggs = []
     for i, f in enumerate(fields):
         c = F.col(f.name)
         aggs.append(F.count_if(c.isNull()).alias(f"_null{i}"))
-        if isinstance(f.dataType, T.StringType):
-            aggs.append((F.count_distinct(c) + F.max(c.isNull().cast("int"))).alias(f"_u{i}"))
-        elif isinstance(f.dataType, T.NumericType):
+        if isinstance(f.dataType, T.NumericType):
             d = c.cast("double")
             aggs += [
                 F.min(d).alias(f"_min{i}"),
@@ -134,7 +159,6 @@ def column_profile(df: DataFrame, qualitative_hint: str = "released", exclude=()
                 F.lit(f.name).alias("column_name"),
                 F.lit(f.dataType.simpleString()).alias("data_type"),
                 F.lit(kind).alias("kind"),
-                (F.col(f"_u{i}").cast("bigint") if text else F.lit(None).cast("bigint")).alias("n_unique"),
                 (F.col(f"_min{i}") if numeric else null_double).alias("min_value"),
                 (F.col(f"_max{i}") if numeric else null_double).alias("max_value"),
                 (F.col(f"_mean{i}") if numeric else null_double).alias("mean"),
@@ -142,7 +166,11 @@ def column_profile(df: DataFrame, qualitative_hint: str = "released", exclude=()
                 F.col(f"_null{i}").cast("bigint").alias("n_missing"),
             )
         )
-    return _per_column(row, structs)
+    stats = _per_column(row, structs)
+    uniques = distinct_counts(df, [f.name for f in fields if isinstance(f.dataType, T.StringType)])
+    return stats.join(uniques, "column_name", "left").select(
+        "column_name", "data_type", "kind", "n_unique", "min_value", "max_value", "mean", "std", "n_missing"
+    )
 
 
 def distinct_values(df: DataFrame, col: str, order_by) -> DataFrame:

@@ -118,39 +118,48 @@ def word_frequencies(df: DataFrame, col: str, block_list=(), top: int = 200) ->
 
 
 def fill_integer_range(counts: DataFrame, col: str, fill: dict) -> DataFrame:
-    """One row per integer from the smallest to the largest ``col``, missing ones filled."""
+    """One row per integer from the smallest to the largest ``col``, missing ones filled.
+
+    ``counts`` holds one row per distinct integer, so it is gathered into a single
+    aggregate row (a map from value to counts) and expanded over the integer range;
+    no join back to ``counts`` is needed.
+    """
     col_type = counts.schema[col].dataType
-    span = counts.agg(F.min(col).alias("_lo"), F.max(col).alias("_hi"))
-    grid = (
-        span.where(F.col("_lo").isNotNull())
-        .select(F.explode(F.sequence(F.col("_lo"), F.col("_hi"))).alias("_v"))
-        .select(F.col("_v").cast(col_type).alias(col))
+    others = [c for c in counts.columns if c != col]
+    entries = F.map_from_entries(F.collect_list(F.struct(F.col(col).cast("long"), F.struct(*others))))
+    row = counts.agg(F.min(col).cast("long").alias("_lo"), F.max(col).cast("long").alias("_hi"), entries.alias("_m"))
+    grid = row.where(F.col("_lo").isNotNull()).select(
+        F.explode(F.sequence(F.col("_lo"), F.col("_hi"))).alias("_v"), "_m"
+    )
+    return grid.select(
+        F.col("_v").cast(col_type).alias(col),
+        *[
+            F.coalesce(F.element_at(F.col("_m"), F.col("_v"))[c], F.lit(fill[c]).cast(counts.schema[c].dataType)).alias(c)
+            for c in others
+        ],
     )
-    out = grid.join(counts, col, "left")
-    return out.fillna(fill).select(col, *[c for c in counts.columns if c != col])
 
 
 def fixed_bins(df: DataFrame, col: str, start, step, n_bins: int, by: str, edge_type=T.DoubleType()) -> DataFrame:
     """Counts of ``col`` in ``n_bins`` bins ``[start + i*step, start + (i+1)*step)``, the
     last closed at its end; values outside are left out. One row per ``by`` value and
-    bin, zeros included."""
+    bin, zeros included.
+
+    One aggregate per ``by`` value computes every bin's count at once, so the bins with
+    no value appear without a second pass or a join.
+    """
     end = start + step * n_bins
     v = F.col(col)
-    idx = F.least(F.floor((v - F.lit(start)) / F.lit(step)), F.lit(n_bins - 1)).cast("int")
-    counts = (
-        df.where(v.isNotNull() & (v >= F.lit(start)) & (v <= F.lit(end)))
-        .groupBy(by, idx.alias("_bin"))
-        .agg(F.count(F.lit(1)).alias("n"))
+    inside = v.isNotNull() & (v >= F.lit(start)) & (v <= F.lit(end))
+    idx = F.when(inside, F.least(F.floor((v - F.lit(start)) / F.lit(step)), F.lit(n_bins - 1)).cast("int"))
+    per_by = df.select(by, idx.alias("_bin")).groupBy(by).agg(
+        F.array(*[F.count_if(F.col("_bin") == i) for i in range(n_bins)]).alias("_counts")
     )
-    grid = df.select(by).distinct().select(by, F.explode(F.sequence(F.lit(0), F.lit(n_bins - 1))).alias("_bin"))
-    return (
-        grid.join(counts, [by, "_bin"], "left")
-        .select(
-            by,
-            (F.lit(start) + F.col("_bin") * F.lit(step)).cast(edge_type).alias("bin_start"),
-            (F.lit(start) + (F.col("_bin") + 1) * F.lit(step)).cast(edge_type).alias("bin_end"),
-            F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
-        )
+    return per_by.select(by, F.posexplode("_counts").alias("_bin", "n")).select(
+        by,
+        (F.lit(start) + F.col("_bin") * F.lit(step)).cast(edge_type).alias("bin_start"),
+        (F.lit(start) + (F.col("_bin") + 1) * F.lit(step)).cast(edge_type).alias("bin_end"),
+        F.col("n").cast("bigint").alias("n"),
     )
 
 

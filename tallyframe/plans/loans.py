@@ -190,9 +190,14 @@ def distinct_payments(payments: DataFrame) -> DataFrame:
 
 def paid_to_date(plan: DataFrame, payments: DataFrame) -> DataFrame:
     """Every instalment with the money its loan had paid by the due day (0 if nothing)
-    and the number of those payments."""
-    return cumulative_asof_join(
-        instalments(plan),
+    and the number of those payments.
+
+    Schedule rows enter the as-of join as they are; repeated due times get the same
+    paid sum there and are merged afterwards by an aggregate on (order_id, plan_at),
+    which runs on the join's partitioning by order_id without another shuffle.
+    """
+    joined = cumulative_asof_join(
+        plan.select("order_id", "plan_at", money("plan_sum_total").alias("plan_sum_total")),
         distinct_payments(payments),
         key="order_id",
         at="plan_at",
@@ -201,6 +206,11 @@ def paid_to_date(plan: DataFrame, payments: DataFrame) -> DataFrame:
         total_name="paid_to_date",
         count_name="n_paid",
     )
+    return joined.groupBy("order_id", "plan_at").agg(
+        F.max("plan_sum_total").alias("plan_sum_total"),
+        F.max("paid_to_date").alias("paid_to_date"),
+        F.max("n_paid").alias("n_paid"),
+    )
 
 
 def overdue_instalments(
