@@ -231,7 +231,18 @@ def overdue_instalments(
     must exceed ``tolerance`` exactly (decimal arithmetic), and the instalment must fall
     due no later than the loan's closing time, or the loan must still be open.
     """
-    paid = paid_to_date(plan, payments)
+    return overdue_from_paid(paid_to_date(plan, payments), orders, tolerance, include_unpaid, as_of)
+
+
+def overdue_from_paid(
+    paid: DataFrame,
+    orders: DataFrame,
+    tolerance: float = 0.01,
+    include_unpaid: bool = False,
+    as_of: dt.datetime | None = None,
+) -> DataFrame:
+    """Overdue instalments from instalments that already carry ``paid_to_date`` and
+    ``n_paid`` (see :func:`overdue_instalments` for the rules)."""
     if not include_unpaid:
         paid = paid.where(F.col("n_paid") > 0)
     numbered = paid.withColumn(
