@@ -225,8 +225,7 @@ def overdue_instalments(
     closed_at, is_closed``.
 
     By default an instalment with no payment on or before its due day is dropped and
-    the numbering counts only the instalments that remain, as the original analysis
-    did. ``include_unpaid=True`` keeps and numbers every instalment, with nothing paid
+    the numbering counts only the instalments that remain. ``include_unpaid=True`` keeps and numbers every instalment, with nothing paid
     counting as 0; ``as_of`` keeps only due dates on or before the snapshot. A shortfall
     must exceed ``tolerance`` exactly (decimal arithmetic), and the instalment must fall
     due no later than the loan's closing time, or the loan must still be open.
@@ -324,8 +323,8 @@ def _first_overdue(overdue: DataFrame) -> DataFrame:
 def first_overdue_distribution(overdue: DataFrame, per_loan: bool = False) -> DataFrame:
     """Counts by the number of the first overdue instalment of each loan.
 
-    By default each overdue row counts (the loan weighs by its overdue rows, as the
-    original chart drew it); ``per_loan=True`` counts every loan once.
+    By default each overdue row counts, so a loan weighs by its overdue rows;
+    ``per_loan=True`` counts every loan once.
     """
     first = _first_overdue(overdue)
     if per_loan:
