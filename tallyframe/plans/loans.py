@@ -169,6 +169,36 @@ def loan_history(orders: DataFrame, plan: DataFrame, payments: DataFrame, order_
     )
 
 
+def orphan_payments(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Loans that have payments but no order row: payment count, exact total and the
+    first and last payment time.
+
+    Payments are aggregated per loan first (map-side, so a loan with a huge share of
+    payments collapses early); only one row per loan meets the anti-join.
+    """
+    per_loan = payments.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("n_payments"),
+        F.coalesce(F.sum(money("paid_sum")), F.lit(0).cast(MONEY)).cast("decimal(28,2)").alias("total_paid"),
+        F.min("paid_at").alias("first_paid_at"),
+        F.max("paid_at").alias("last_paid_at"),
+    )
+    return per_loan.join(orders.select("order_id"), "order_id", "left_anti")
+
+
+def misscaled_plan_candidates(orders: DataFrame, plan: DataFrame, factor: float = 10.0) -> DataFrame:
+    """Loans whose largest cumulative plan total exceeds ``factor`` times the amount lent,
+    the signature of a schedule exported in the wrong unit."""
+    largest = plan.groupBy("order_id").agg(F.max(money("plan_sum_total")).alias("max_plan_total"))
+    lent = orders.select("order_id", money("issued_sum").alias("issued_sum"))
+    return (
+        largest.join(lent, "order_id")
+        .where(F.col("issued_sum") > 0)
+        .withColumn("ratio", (F.col("max_plan_total") / F.col("issued_sum")).cast("double"))
+        .where(F.col("ratio") > F.lit(factor))
+        .select("order_id", "issued_sum", "max_plan_total", "ratio")
+    )
+
+
 # ---------------------------------------------------------------- the core job
 
 
@@ -450,6 +480,16 @@ def loan_history_job(spark: SparkSession, folder: str, order_id: int = 399999034
     return loan_history(t["loan_orders"], t["loan_plan"], t["loan_payments"], order_id)
 
 
+def orphan_payments_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_loans(spark, folder)
+    return orphan_payments(t["loan_orders"], t["loan_payments"])
+
+
+def misscaled_plan_candidates_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_loans(spark, folder)
+    return misscaled_plan_candidates(t["loan_orders"], t["loan_plan"])
+
+
 def paid_to_date_job(spark: SparkSession, folder: str) -> DataFrame:
     t = load_loans(spark, folder)
     return paid_to_date(t["loan_plan"], t["loan_payments"]).select(

@@ -200,3 +200,19 @@ FROM loan_plan WHERE order_id = 3999990342
 UNION ALL
 SELECT 'payment', order_id, NULL, NULL, NULL, NULL, NULL, NULL, paid_at, paid_sum
 FROM loan_payments WHERE order_id = 3999990342"""
+
+ORPHAN_PAYMENTS_SQL = """
+SELECT order_id, count(*) AS n_payments,
+       CAST(coalesce(sum(CAST(paid_sum AS DECIMAL(18,2))), 0) AS DECIMAL(28,2)) AS total_paid,
+       min(paid_at) AS first_paid_at, max(paid_at) AS last_paid_at
+FROM loan_payments WHERE order_id NOT IN (SELECT order_id FROM loan_orders WHERE order_id IS NOT NULL)
+GROUP BY order_id"""
+
+MISSCALED_PLAN_CANDIDATES_SQL = """
+WITH largest AS (SELECT order_id, max(CAST(plan_sum_total AS DECIMAL(18,2))) AS max_plan_total
+                 FROM loan_plan GROUP BY order_id)
+SELECT l.order_id, CAST(o.issued_sum AS DECIMAL(18,2)) AS issued_sum, l.max_plan_total,
+       CAST(l.max_plan_total AS DOUBLE) / CAST(CAST(o.issued_sum AS DECIMAL(18,2)) AS DOUBLE) AS ratio
+FROM largest l JOIN loan_orders o ON o.order_id = l.order_id
+WHERE CAST(o.issued_sum AS DECIMAL(18,2)) > 0
+  AND CAST(l.max_plan_total AS DOUBLE) / CAST(CAST(o.issued_sum AS DECIMAL(18,2)) AS DOUBLE) > 10"""

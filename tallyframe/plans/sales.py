@@ -157,6 +157,26 @@ def section_summary(sheet: DataFrame) -> DataFrame:
     )
 
 
+def adjacent_duplicates(sheet: DataFrame) -> DataFrame:
+    """Deal rows equal in every cell to the row just above them in the same workbook.
+
+    Each row is joined to its predecessor on (source, row_no - 1), an equi-join that
+    spreads over both keys, rather than a window over a whole workbook.
+    """
+    cells = [c for c in sheet.columns if c not in _POSITION]
+    deals = sheet.where(~is_header(sheet))
+    previous = deals.select(
+        "source", (F.col("row_no") + 1).alias("row_no"), F.col("row_no").alias("previous_row_no"),
+        *[F.col(c).alias(f"_p_{c}") for c in cells],
+    )
+    same = F.lit(True)
+    for c in cells:
+        same = same & F.col(c).eqNullSafe(F.col(f"_p_{c}"))
+    return deals.join(previous, ["source", "row_no"]).where(same).select(
+        "source", "row_no", "previous_row_no", "client_id", "sum", "status", "sale"
+    )
+
+
 def status_distinct(deals: DataFrame) -> DataFrame:
     """Each distinct status with its first (source, row_no) and its number of rows."""
     return quality.distinct_values(deals, "status", list(_POSITION))
@@ -330,6 +350,10 @@ def overview_job(spark: SparkSession, folder: str) -> DataFrame:
     return quality.table_overview(load_sheet(spark, folder))
 
 
+def adjacent_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
+    return adjacent_duplicates(load_sheet(spark, folder))
+
+
 def status_distinct_job(spark: SparkSession, folder: str) -> DataFrame:
     return status_distinct(_deals(spark, folder))
 

@@ -179,3 +179,13 @@ BONUS_CARRYOVER_FULL_RULES_SQL = _with_deals(f"""
 )
 SELECT sale, CAST(coalesce(sum(sum * rate), 0) AS DOUBLE) AS bonus
 FROM rated WHERE rate IS NOT NULL AND sale IS NOT NULL GROUP BY sale""")
+
+ADJACENT_DUPLICATES_SQL = "WITH " + _SECTIONS + """
+, deals AS (SELECT * FROM marked WHERE NOT is_header)
+SELECT d.source, d.row_no, p.row_no AS previous_row_no, d.client_id, d.sum, d.status, d.sale
+FROM deals d JOIN deals p ON p.source = d.source AND p.row_no = d.row_no - 1
+WHERE d.client_id IS NOT DISTINCT FROM p.client_id AND d.sum IS NOT DISTINCT FROM p.sum
+  AND d.status IS NOT DISTINCT FROM p.status AND d.sale IS NOT DISTINCT FROM p.sale
+  AND d.new_current IS NOT DISTINCT FROM p.new_current AND d.document IS NOT DISTINCT FROM p.document
+  AND d.receiving_date IS NOT DISTINCT FROM p.receiving_date AND d.unnamed_9 IS NOT DISTINCT FROM p.unnamed_9
+  AND d.unnamed_10 IS NOT DISTINCT FROM p.unnamed_10"""

@@ -31,6 +31,8 @@ ORACLE_PAIRS = [
     (loans.order_key_check_job, q.ORDER_KEY_CHECK_SQL),
     (loans.duplicate_rows_job, q.DUPLICATE_ROWS_SQL),
     (loans.loan_history_job, q.LOAN_HISTORY_SQL),
+    (loans.orphan_payments_job, q.ORPHAN_PAYMENTS_SQL),
+    (loans.misscaled_plan_candidates_job, q.MISSCALED_PLAN_CANDIDATES_SQL),
 ]
 
 
@@ -179,3 +181,8 @@ def test_result_is_independent_of_partitioning(spark):
     base = sorted(loans.overdue_instalments(orders, plan, payments).collect())
     shuffled = loans.overdue_instalments(orders.repartition(3), plan.repartition(5), payments.repartition(7))
     assert sorted(shuffled.collect()) == base
+
+
+def test_misscaled_candidates_are_the_six_known_loans(spark, sf001):
+    found = {r["order_id"] for r in loans.misscaled_plan_candidates_job(spark, sf001).collect()}
+    assert found == set(loans.MISSCALED_LOANS)

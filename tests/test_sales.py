@@ -28,6 +28,7 @@ ORACLE_PAIRS = [
     (sales.carryover_deals_job, q.CARRYOVER_DEALS_SQL),
     (sales.bonus_carryover_job, q.BONUS_CARRYOVER_SQL),
     (sales.bonus_carryover_full_rules_job, q.BONUS_CARRYOVER_FULL_RULES_SQL),
+    (sales.adjacent_duplicates_job, q.ADJACENT_DUPLICATES_SQL),
 ]
 
 
