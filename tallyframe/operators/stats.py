@@ -63,12 +63,15 @@ def top_k_label_mean(df: DataFrame, label: str, metric: str, k: int, tie_key: st
 def ranked_counts(counts: DataFrame, value: str, count: str, top: int, by=None, rank: str = "rank") -> DataFrame:
     """Keeps the ``top`` largest counts (per ``by`` group), ties to the smaller value.
 
-    The input is already one row per value, so the window runs over distinct values,
-    not raw rows.
+    Without groups a distributed top-k keeps ``top`` rows before they are numbered; per
+    group the window runs over distinct values (one row per value), not raw rows.
     """
     order = [F.desc(count), F.asc(value)]
-    w = Window.partitionBy(by).orderBy(*order) if by else Window.orderBy(*order)
-    return counts.withColumn(rank, F.row_number().over(w)).where(F.col(rank) <= top)
+    if by:
+        w = Window.partitionBy(by).orderBy(*order)
+        return counts.withColumn(rank, F.row_number().over(w)).where(F.col(rank) <= top)
+    kept = counts.orderBy(*order).limit(top)
+    return kept.withColumn(rank, F.row_number().over(Window.orderBy(*order)))
 
 
 def top_n_with_other(df: DataFrame, col: str, n: int = 3, other: str = "other") -> DataFrame:
@@ -236,7 +239,8 @@ def kde(df: DataFrame, cols, grid: int = 200, bins: int = 30) -> DataFrame:
     Scott's bandwidth ``std * n^(-1/5)``, scaled to the counts of a ``bins``-bin histogram.
 
     Values are first counted per distinct value, so the kernel sum costs distinct values
-    x grid points, not rows x grid points.
+    x grid points, not rows x grid points; the grid (``grid`` rows per column) is
+    broadcast, so the value counts are not shuffled on the column name.
     """
     long = _long_form(df, list(cols))
     stats = _feature_stats(long).withColumn("_h", F.col("_s") * F.pow(F.col("_n"), F.lit(-0.2)))
@@ -254,7 +258,7 @@ def kde(df: DataFrame, cols, grid: int = 200, bins: int = 30) -> DataFrame:
     )
     width = (F.col("_hi") - F.col("_lo")) / F.lit(bins)
     return (
-        points.join(distinct_values, "feature")
+        distinct_values.join(F.broadcast(points), "feature")
         .groupBy("feature", "grid_index", "x", "_h", "_lo", "_hi")
         .agg(F.sum(F.col("_c") * kernel).alias("_k"))
         .select(

@@ -76,6 +76,35 @@ def argmax_per_group(df: DataFrame, keys, value: str, tie_key: str, cols) -> Dat
     )
 
 
+def _block_offsets(totals: DataFrame, order_cols: list, block_size: int) -> DataFrame:
+    """Exclusive prefix sums of ``_bt`` over ``totals`` in ``order_cols`` order, as ``_off``.
+
+    The block table can itself be large (one row per block of every group), so it is
+    numbered densely with a distributed sort, cut again into blocks of ``block_size``,
+    summed locally, and only the second-level table (one row per ``block_size`` blocks)
+    goes through a single window.
+    """
+    from tallyframe.sources.files import with_row_number
+
+    numbered = with_row_number(totals, "_pos", order_by=[F.col(c) for c in order_cols]).withColumn(
+        "_b2", F.floor(F.col("_pos") / F.lit(block_size))
+    )
+    local = numbered.withColumn(
+        "_loc",
+        F.sum("_bt").over(Window.partitionBy("_b2").orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)),
+    )
+    upper = (
+        numbered.groupBy("_b2")
+        .agg(F.sum("_bt").alias("_t2"))
+        .withColumn("_off2", F.sum("_t2").over(Window.orderBy("_b2").rowsBetween(Window.unboundedPreceding, -1)))
+        .drop("_t2")
+    )
+    zero = F.lit(0).cast(totals.schema["_bt"].dataType)
+    return local.join(upper, "_b2", "left").select(
+        *order_cols, (F.coalesce("_off2", zero) + F.coalesce("_loc", zero)).alias("_off")
+    )
+
+
 def running_total(
     df: DataFrame,
     value: str,
@@ -88,8 +117,8 @@ def running_total(
     integer ``position``); a row with a null value gets null and adds nothing.
 
     ``order_by[:-1]`` plus ``position // block_size`` form a block. Each block is summed
-    locally, a window over the small table of block totals gives every block its
-    starting offset, and the offset is added back with an equi-join on the block.
+    locally; the block totals get their starting offsets from :func:`_block_offsets`,
+    and the offset is added back with an equi-join on the block.
     """
     order_by = _cols(order_by)
     prefix = order_by[:-1]
@@ -101,11 +130,8 @@ def running_total(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     local = keyed.withColumn("_local", F.sum(F.col(value)).over(local_w))
-    totals = keyed.groupBy(*blk).agg(F.sum(F.col(value)).alias("_bt"))
-    offsets = totals.withColumn(
-        "_off",
-        F.sum("_bt").over(Window.orderBy(*blk).rowsBetween(Window.unboundedPreceding, -1)),
-    ).drop("_bt")
+    totals = keyed.groupBy(*blk).agg(F.coalesce(F.sum(F.col(value)), F.lit(0).cast(local.schema["_local"].dataType)).alias("_bt"))
+    offsets = _block_offsets(totals, blk, block_size)
     zero = F.lit(0).cast(local.schema["_local"].dataType)
     return (
         local.join(offsets, blk, "left")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,23 +22,20 @@ def list_table_files(spark: SparkSession, folder: str, suffix: str) -> dict[str,
     """Maps each table stem in ``folder`` to its path, for files or Spark output folders.
 
     Only the file listing is read (the ``path`` column of the binary-file source), never
-    the content, so the listing costs one metadata pass however large the tables are.
+    the content; the first path component below ``folder`` is extracted on the executors
+    and deduplicated there, so the driver receives one row per table however many part
+    files a table has.
     """
     base = folder.rstrip("/")
-    listing = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(base)
-        .select(F.col("path"))
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(base).select("path")
+    relative = F.regexp_replace(F.col("path"), r"^.*?" + re.escape(base.split("://", 1)[-1]) + "/", "")
+    stems = (
+        listing.select(F.split(relative, "/", 2)[0].alias("top"))
+        .where(F.col("top").endswith(suffix))
+        .distinct()
+        .collect()
     )
-    tables: dict[str, str] = {}
-    for row in listing.collect():
-        path = row["path"]
-        relative = path.split(base + "/", 1)[-1] if base + "/" in path else path.rsplit("/", 1)[-1]
-        top = relative.split("/", 1)[0]
-        if top.endswith(suffix):
-            tables[top[: -len(suffix)]] = f"{base}/{top}"
-    return tables
+    return {r["top"][: -len(suffix)]: f"{base}/{r['top']}" for r in stems}
 
 
 def scan_catalog(spark: SparkSession, folder: str, names=None, suffix: str = ".parquet", schemas=None) -> dict[str, DataFrame]:
