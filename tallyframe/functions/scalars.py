@@ -91,6 +91,17 @@ def in_month(c, year: int, month: int) -> Column:
     return (col >= F.lit(start)) & (col < F.lit(end))
 
 
+def date_parts(c, prefix: str = "") -> dict:
+    """Calendar date, year, month and day of a timestamp, as columns to add with ``withColumns``."""
+    col = _col(c)
+    return {
+        f"{prefix}date": F.to_date(col),
+        f"{prefix}year": F.year(col),
+        f"{prefix}month": F.month(col),
+        f"{prefix}day": F.dayofmonth(col),
+    }
+
+
 def same_month(a, b) -> Column:
     """Whether two dates fall in the same calendar year and month; false when either is null."""
     return F.coalesce(F.trunc(_col(a), "month") == F.trunc(_col(b), "month"), F.lit(False))

@@ -38,9 +38,11 @@ def group_sum(df: DataFrame, keys, col: str, name: str = "total") -> DataFrame:
     return df.where(cond).groupBy(*keys).agg(F.coalesce(F.sum(col), F.lit(0).cast(df.schema[col].dataType)).alias(name))
 
 
-def value_counts(df: DataFrame, col: str, name: str = "n") -> DataFrame:
-    """Rows per non-null value."""
-    return df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias(name))
+def value_counts(df: DataFrame, col: str, name: str = "n", top: int | None = None) -> DataFrame:
+    """Rows per non-null value; with ``top``, the most frequent values only (ties to the
+    smaller value)."""
+    counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias(name))
+    return counts if top is None else counts.orderBy(F.desc(name), F.asc(col)).limit(top)
 
 
 def top_k(df: DataFrame, col: str, k: int, tie_key: str) -> DataFrame:
@@ -120,6 +122,53 @@ def word_frequencies(df: DataFrame, col: str, block_list=(), top: int = 200) ->
     return merged.orderBy(F.desc("n"), F.asc("word")).limit(top)
 
 
+def _log_likelihood(k: Column, n: Column, x: Column) -> Column:
+    """Binomial log-likelihood k*log(x) + (n-k)*log(1-x), with 0*log(0) taken as 0."""
+    return F.when(k > 0, k * F.log(x)).otherwise(F.lit(0.0)) + F.when(n - k > 0, (n - k) * F.log(1 - x)).otherwise(
+        F.lit(0.0)
+    )
+
+
+def word_collocations(df: DataFrame, col: str, block_list=(), threshold: float = 30.0) -> DataFrame:
+    """Adjacent word pairs of a text column scored by Dunning's log-likelihood ratio
+    (G^2 = 2 * (log L(H1) - log L(H0)) for "the second word depends on the first").
+
+    Words come from :func:`clean_words`; pairs never span two texts. Pair counts, word
+    counts and the total word count are aggregates, joined on the words of each pair;
+    pairs scoring above ``threshold`` are returned with their count and score.
+    """
+    words = df.select(clean_words(col, block_list).alias("_w"))
+    pairs = words.select(
+        F.explode(
+            F.arrays_zip(
+                F.slice("_w", 1, F.greatest(F.size("_w") - 1, F.lit(0))).alias("first"),
+                F.slice("_w", 2, F.greatest(F.size("_w") - 1, F.lit(0))).alias("second"),
+            )
+        ).alias("_p")
+    ).select("_p.first", "_p.second")
+    pair_counts = pairs.groupBy("first", "second").agg(F.count(F.lit(1)).alias("n"))
+    unigrams = words.select(F.explode("_w").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("c"))
+    total = unigrams.agg(F.sum("c").cast("double")).scalar()
+    c1 = unigrams.select(F.col("word").alias("first"), F.col("c").cast("double").alias("c1"))
+    c2 = unigrams.select(F.col("word").alias("second"), F.col("c").cast("double").alias("c2"))
+    scored = pair_counts.join(c1, "first").join(c2, "second").withColumn("c12", F.col("n").cast("double"))
+    p = F.col("c2") / total
+    p1 = F.col("c12") / F.col("c1")
+    p2 = (F.col("c2") - F.col("c12")) / (total - F.col("c1"))
+    k2, n2 = F.col("c2") - F.col("c12"), total - F.col("c1")
+    g2 = 2 * (
+        _log_likelihood(F.col("c12"), F.col("c1"), p1)
+        + _log_likelihood(k2, n2, p2)
+        - _log_likelihood(F.col("c12"), F.col("c1"), p)
+        - _log_likelihood(k2, n2, p)
+    )
+    return (
+        scored.withColumn("score", g2)
+        .where(F.col("score") > F.lit(threshold))
+        .select(F.concat_ws(" ", "first", "second").alias("phrase"), "first", "second", F.col("n").cast("bigint").alias("n"), "score")
+    )
+
+
 def fill_integer_range(counts: DataFrame, col: str, fill: dict) -> DataFrame:
     """One row per integer from the smallest to the largest ``col``, missing ones filled.
 

@@ -23,6 +23,7 @@ from tallyframe.operators.stats import (
     top_k_label_mean,
     top_n_with_other,
     value_counts,
+    word_collocations,
     word_frequencies,
 )
 from tallyframe.operators.windows import argmax_per_group
@@ -196,6 +197,12 @@ def title_words(tracks: DataFrame, top: int = 200, block_list=TITLE_BLOCK_LIST)
     return word_frequencies(tracks, "track_name", block_list, top)
 
 
+def title_collocations(tracks: DataFrame, threshold: float = 30.0, block_list=TITLE_BLOCK_LIST) -> DataFrame:
+    """Adjacent title word pairs strong enough (log-likelihood ratio above ``threshold``)
+    to be shown as phrases in the word cloud."""
+    return word_collocations(tracks, "track_name", block_list, threshold)
+
+
 def artist_count_shares(tracks: DataFrame, n: int = 3) -> DataFrame:
     return top_n_with_other(tracks, "artist_count", n)
 
@@ -295,6 +302,10 @@ def title_words_job(spark: SparkSession, folder: str) -> DataFrame:
     return title_words(_tracks(spark, folder))
 
 
+def title_collocations_job(spark: SparkSession, folder: str) -> DataFrame:
+    return title_collocations(_tracks(spark, folder))
+
+
 def artist_count_shares_job(spark: SparkSession, folder: str) -> DataFrame:
     return artist_count_shares(_tracks(spark, folder))
 

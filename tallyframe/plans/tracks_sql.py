@@ -230,3 +230,35 @@ YEARLY_TRENDS_SQL = _with_tracks("""
 SELECT released_year, count(*) AS n_tracks, avg(streams) AS mean_streams,
        avg(danceability_pct) AS mean_danceability, avg(energy_pct) AS mean_energy
 FROM tracks GROUP BY released_year""")
+
+TITLE_COLLOCATIONS_SQL = _with_tracks(f"""
+, titles AS (
+    SELECT list_transform(
+               list_filter(string_split(regexp_replace(track_name, '[^A-Za-z ]', '', 'g'), ' '),
+                           lambda w: w <> '' AND NOT list_contains({_BLOCKED}, w)),
+               lambda w: upper(w[1]) || lower(w[2:])) AS ws
+    FROM tracks
+)
+, unigrams AS (SELECT w AS word, count(*) AS c FROM (SELECT unnest(ws) AS w FROM titles) GROUP BY w)
+, pairs AS (
+    SELECT ws[i] AS first, ws[i + 1] AS second
+    FROM (SELECT ws, unnest(range(1, len(ws))) AS i FROM titles WHERE len(ws) >= 2)
+)
+, counted AS (SELECT first, second, count(*) AS n FROM pairs GROUP BY ALL)
+, stats AS (
+    SELECT p.first, p.second, p.n, CAST(p.n AS DOUBLE) AS c12, CAST(a.c AS DOUBLE) AS c1, CAST(b.c AS DOUBLE) AS c2,
+           (SELECT CAST(sum(c) AS DOUBLE) FROM unigrams) AS total
+    FROM counted p JOIN unigrams a ON a.word = p.first JOIN unigrams b ON b.word = p.second
+)
+, scored AS (
+    SELECT *, 2 * (
+        (CASE WHEN c12 > 0 THEN c12 * ln(c12 / c1) ELSE 0 END) + (CASE WHEN c1 - c12 > 0 THEN (c1 - c12) * ln(1 - c12 / c1) ELSE 0 END)
+      + (CASE WHEN c2 - c12 > 0 THEN (c2 - c12) * ln((c2 - c12) / (total - c1)) ELSE 0 END)
+      + (CASE WHEN total - c1 - (c2 - c12) > 0 THEN (total - c1 - (c2 - c12)) * ln(1 - (c2 - c12) / (total - c1)) ELSE 0 END)
+      - (CASE WHEN c12 > 0 THEN c12 * ln(c2 / total) ELSE 0 END) - (CASE WHEN c1 - c12 > 0 THEN (c1 - c12) * ln(1 - c2 / total) ELSE 0 END)
+      - (CASE WHEN c2 - c12 > 0 THEN (c2 - c12) * ln(c2 / total) ELSE 0 END)
+      - (CASE WHEN total - c1 - (c2 - c12) > 0 THEN (total - c1 - (c2 - c12)) * ln(1 - c2 / total) ELSE 0 END)
+    ) AS score
+    FROM stats
+)
+SELECT first || ' ' || second AS phrase, first, second, n, score FROM scored WHERE score > 30""")

@@ -28,6 +28,7 @@ ORACLE_PAIRS = [
     (tracks.title_words_job, q.TITLE_WORDS_SQL),
     (tracks.artist_count_shares_job, q.ARTIST_COUNT_SHARES_SQL),
     (tracks.yearly_trends_job, q.YEARLY_TRENDS_SQL),
+    (tracks.title_collocations_job, q.TITLE_COLLOCATIONS_SQL),
 ]
 
 
@@ -38,3 +39,12 @@ def test_matches_sql(spark, data_root, folder_name, job, sql):
     if not os.path.isdir(folder):
         pytest.skip(f"{folder} not present")
     assert_same_rows(job(spark, folder), duckdb_rows(folder, sql), rel=1e-7, abs_tol=1e-7)
+
+
+def test_collocations_find_a_fixed_phrase(spark):
+    from tallyframe.operators.stats import word_collocations
+
+    titles = [("Blue Moon",)] * 40 + [("Red Sun",), ("Moon Red",), ("Sun Blue",)] * 3 + [("Green Tree",)]
+    df = spark.createDataFrame(titles, "t string")
+    got = {r["phrase"]: r["n"] for r in word_collocations(df, "t", threshold=30).collect()}
+    assert got == {"Blue Moon": 40}
