@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyframe.functions.scalars import MONEY, money, to_minor_units
+from tallyframe.functions.scalars import MONEY, MONEY_TOTAL, money, to_minor_units
 from tallyframe.operators import quality
 from tallyframe.operators.joins import cumulative_asof_join
 from tallyframe.operators.stats import fill_integer_range, fixed_bins
@@ -238,7 +238,7 @@ def paid_to_date(plan: DataFrame, payments: DataFrame) -> DataFrame:
     )
     return joined.groupBy("order_id", "plan_at").agg(
         F.max("plan_sum_total").alias("plan_sum_total"),
-        F.max("paid_to_date").alias("paid_to_date"),
+        F.max("paid_to_date").cast(MONEY_TOTAL).alias("paid_to_date"),
         F.max("n_paid").alias("n_paid"),
     )
 
