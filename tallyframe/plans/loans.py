@@ -456,6 +456,7 @@ def catalog_overview_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_key_check_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether order_id is a unique, non-null key of loan_orders."""
     return quality.key_is_unique(load_loans(spark, folder)["loan_orders"], "order_id")
 
 
@@ -468,6 +469,7 @@ def plan_duplicate_due_dates_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def plan_rescaled_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The schedule with the mis-scaled loans' totals divided by 100, rounded to cents."""
     return rescale_plan(load_loans(spark, folder)["loan_plan"])
 
 
@@ -506,14 +508,17 @@ def overdue_instalments_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def overdue_instalments_as_of_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Overdue instalments with unpaid ones counted and due dates up to the snapshot."""
     return _overdue_from(spark, folder, include_unpaid=True, as_of=SNAPSHOT)
 
 
 def overdue_counts_by_status_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Loans, overdue instalments and total shortfall, open against closed."""
     return counts_by_status(_overdue_from(spark, folder))
 
 
 def overdue_counts_by_status_as_of_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Open-against-closed counts with unpaid instalments counted, up to the snapshot."""
     return counts_by_status(_overdue_from(spark, folder, include_unpaid=True, as_of=SNAPSHOT))
 
 
@@ -534,6 +539,7 @@ def first_overdue_distribution_job(spark: SparkSession, folder: str) -> DataFram
 
 
 def first_overdue_per_loan_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Loans by the number of their first overdue instalment, each loan counted once."""
     return first_overdue_distribution(_overdue_from(spark, folder), per_loan=True)
 
 
@@ -542,6 +548,7 @@ def consecutive_overdue_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def consecutive_overdue_distribution_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How many loans have each number of consecutive overdue instalments, gaps filled with zero."""
     return consecutive_overdue_distribution(consecutive_overdue(_overdue_from(spark, folder)))
 
 
@@ -558,6 +565,7 @@ def overdue_amount_trend_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def overdue_amount_trend_rescaled_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The shortfall trend after repairing the mis-scaled schedules."""
     t = load_loans(spark, folder)
     overdue = overdue_instalments(t["loan_orders"], rescale_plan(t["loan_plan"]), t["loan_payments"])
     return overdue_amount_trend(overdue)

@@ -339,14 +339,17 @@ def sections_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def empty_columns_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Columns of the raw sheet that are null in every row."""
     return quality.empty_columns(load_sheet(spark, folder))
 
 
 def null_counts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing values per column of the raw sheet."""
     return quality.null_counts(load_sheet(spark, folder))
 
 
 def overview_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Type, row count and non-null count per column of the raw sheet."""
     return quality.table_overview(load_sheet(spark, folder))
 
 
@@ -371,6 +374,7 @@ def cumulative_revenue_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cumulative_revenue_all_periods_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Running revenue of deals not overdue over every report month, in sheet order."""
     return cumulative_revenue(_deals(spark, folder), None)
 
 
@@ -391,6 +395,7 @@ def document_counts_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def may_originals_received_june_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Original contracts of May 2021 deals that arrived in June 2021."""
     return originals_received(_deals(spark, folder), (2021, 5), (2021, 6))
 
 

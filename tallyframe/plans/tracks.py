@@ -235,30 +235,37 @@ def non_numeric_audit_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def null_counts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing values per column of the raw listing."""
     return quality.null_counts(load_songs(spark, folder))
 
 
 def duplicate_count_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Songs listed again, equal in every column but the position."""
     return quality.duplicate_count(load_songs(spark, folder), exclude=("row_no",))
 
 
 def table_overview_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Type, row count and non-null count per column of the raw listing."""
     return quality.table_overview(load_songs(spark, folder))
 
 
 def column_profile_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-column profile of the clean songs: class, distinct values, range, mean, spread, nulls."""
     return quality.column_profile(_tracks(spark, folder), "released", exclude=("row_no",))
 
 
 def correlations_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Pearson correlation of every pair of numeric song columns."""
     return correlations(_tracks(spark, folder))
 
 
 def feature_histograms_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Equal-width histograms of the audio features (30 bins) and tempo (14 bins)."""
     return feature_histograms(_tracks(spark, folder))
 
 
 def feature_density_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Smoothed density of each audio feature on the scale of its 30-bin histogram."""
     return feature_density(_tracks(spark, folder))
 
 
@@ -267,6 +274,7 @@ def key_mode_distribution_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def key_mode_top_streamed_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Songs per key and per mode among the 30 most streamed."""
     return key_mode_distribution(_tracks(spark, folder), top=30)
 
 
@@ -287,18 +295,22 @@ def release_calendar_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def oldest_tracks_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Songs released before 1960."""
     return oldest_tracks(_tracks(spark, folder))
 
 
 def largest_collaborations_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The 13 songs with the most credited artists."""
     return largest_collaborations(_tracks(spark, folder))
 
 
 def top_track_per_year_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The most streamed song of each release year."""
     return top_track_per_year(_tracks(spark, folder))
 
 
 def title_words_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The 200 commonest title words, the counts behind the word cloud."""
     return title_words(_tracks(spark, folder))
 
 
@@ -307,8 +319,10 @@ def title_collocations_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def artist_count_shares_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of songs by number of credited artists: the three commonest counts and the rest."""
     return artist_count_shares(_tracks(spark, folder))
 
 
 def yearly_trends_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean streams, danceability and energy per release year."""
     return yearly_trends(_tracks(spark, folder))

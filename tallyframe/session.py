@@ -9,16 +9,26 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "tallyframe") -> SparkSession:
+def build_session(
+    master: str | None = "local[*]", shuffle_partitions: int | None = None, app_name: str = "tallyframe"
+) -> SparkSession:
     """A session with the settings the jobs are written for.
 
     AQE stays on so shuffles are coalesced and skewed joins split at run time; the UI is
     off because jobs run unattended; timestamps are read and written without a zone.
+    ``master=None`` leaves the master to ``spark-submit``. ``shuffle_partitions`` is set
+    only when given (or, for a local master, to the number of cores); on a cluster the
+    submitted setting stays, sized so that shuffle partitions fit executor memory, and
+    AQE coalesces the small ones.
     """
+    builder = SparkSession.builder if master is None else SparkSession.builder.master(master)
+    if shuffle_partitions is None and master is not None and master.startswith("local"):
+        shuffle_partitions = os.cpu_count() or 8
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return (
-        SparkSession.builder.master(master)
+        builder
         .appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
