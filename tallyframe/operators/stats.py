@@ -169,6 +169,57 @@ def word_collocations(df: DataFrame, col: str, block_list=(), threshold: float =
     )
 
 
+def exact_quantiles(df: DataFrame, col: str, probs, by: str, names=None) -> DataFrame:
+    """Exact quantiles of ``col`` per ``by`` group, interpolating linearly between order
+    statistics (position ``p * (n - 1)`` of the sorted values), one column per prob.
+
+    No task holds a whole group: the values are range-sorted by (group, value), every row
+    gets its dense position from per-partition counts, and an equi-join on position picks
+    only the two order statistics around each target (a table of at most two rows per
+    group and prob, which is broadcast; meant for a modest number of groups).
+    """
+    from tallyframe.sources.files import with_row_number
+
+    probs = list(probs)
+    names = list(names) if names is not None else [f"q{int(round(p * 100)):02d}" for p in probs]
+    values = df.where(F.col(col).isNotNull()).select(F.col(by), F.col(col).cast("double").alias("_v"))
+    ranked = with_row_number(values, "_pos", order_by=[F.col(by).asc_nulls_first(), F.col("_v")])
+    groups = ranked.groupBy(by).agg(F.min("_pos").alias("_start"), F.count(F.lit(1)).alias("_n"))
+    targets = groups.select(
+        by,
+        "_start",
+        F.explode(
+            F.array(*[F.struct(F.lit(i).alias("_i"), (F.lit(p) * (F.col("_n") - 1)).alias("_at")) for i, p in enumerate(probs)])
+        ).alias("_t"),
+        "_n",
+    ).select(by, "_start", "_n", "_t._i", "_t._at")
+    ends = targets.select(
+        by, "_i", "_at",
+        F.explode(
+            F.array(
+                (F.col("_start") + F.floor("_at")).cast("long"),
+                (F.col("_start") + F.least(F.ceil("_at"), F.col("_n") - 1)).cast("long"),
+            )
+        ).alias("_pos"),
+        (F.col("_start") + F.floor("_at")).cast("long").alias("_lo_pos"),
+    ).distinct()
+    picked = (
+        ranked.select("_pos", "_v")
+        .join(F.broadcast(ends), "_pos")
+        .groupBy(by, "_i", "_at")
+        .agg(
+            F.max(F.when(F.col("_pos") == F.col("_lo_pos"), F.col("_v"))).alias("_lo"),
+            F.max(F.when(F.col("_pos") != F.col("_lo_pos"), F.col("_v"))).alias("_hi"),
+        )
+        .withColumn("_hi", F.coalesce("_hi", "_lo"))
+        .withColumn("_q", F.col("_lo") + (F.col("_at") - F.floor("_at")) * (F.col("_hi") - F.col("_lo")))
+    )
+    wide = picked.groupBy(by).agg(
+        *[F.max(F.when(F.col("_i") == i, F.col("_q"))).alias(n) for i, n in enumerate(names)]
+    )
+    return wide
+
+
 def fill_integer_range(counts: DataFrame, col: str, fill: dict) -> DataFrame:
     """One row per integer from the smallest to the largest ``col``, missing ones filled.
 

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from tallyframe.functions.scalars import MONEY, MONEY_TOTAL, money, to_minor_units
 from tallyframe.operators import quality
 from tallyframe.operators.joins import cumulative_asof_join
-from tallyframe.operators.stats import fill_integer_range, fixed_bins
+from tallyframe.operators.stats import exact_quantiles, fill_integer_range, fixed_bins
 from tallyframe.operators.windows import rolling_mean
 from tallyframe.sources.tables import read_table, scan_catalog, write_table, write_new_table
 from tallyframe.session import new_output_path
@@ -319,18 +319,16 @@ def shortfall_histogram(overdue: DataFrame, start: int = 250, step: int = 250, c
 
 
 def shortfall_statistics(overdue: DataFrame) -> DataFrame:
-    """Mean, median and 5/25/75/95% quantiles (linear interpolation) per status."""
-    probs = [0.5, 0.05, 0.25, 0.75, 0.95]
-    q = F.percentile(F.col("sum_diff").cast("double"), probs)
-    return (
-        overdue.groupBy("is_closed")
-        .agg(F.avg("sum_diff").cast("double").alias("mean"), q.alias("_q"))
-        .select(
-            "is_closed",
-            "mean",
-            *[F.col("_q")[i].alias(n) for i, n in enumerate(["median", "q05", "q25", "q75", "q95"])],
-        )
-    )
+    """Mean, median and 5/25/75/95% quantiles (linear interpolation) per status.
+
+    The quantiles are exact and computed by a distributed sort
+    (:func:`tallyframe.operators.stats.exact_quantiles`), so a status that holds most
+    overdue rows is never gathered into one task.
+    """
+    names = ["median", "q05", "q25", "q75", "q95"]
+    quantiles = exact_quantiles(overdue, "sum_diff", [0.5, 0.05, 0.25, 0.75, 0.95], "is_closed", names)
+    means = overdue.groupBy("is_closed").agg(F.avg("sum_diff").cast("double").alias("mean"))
+    return means.join(quantiles, "is_closed").select("is_closed", "mean", *names)
 
 
 def shortfall_quantiles_approx(overdue: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -64,3 +64,22 @@ def test_fill_sections_matches_brute_force(spark, rows, block):
             last[src] = (pos, label)
         want[(src, pos)] = last.get(src, (None, None))
     assert got == want
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 2), st.one_of(st.none(), st.integers(-20, 20))), max_size=40))
+def test_exact_quantiles_match_numpy(spark, rows):
+    import numpy as np
+
+    from tallyframe.operators.stats import exact_quantiles
+
+    probs = [0.0, 0.05, 0.5, 0.95, 1.0]
+    df = spark.createDataFrame(rows, "g int, v int")
+    got = {r["g"]: [r[f"q{int(p * 100):02d}"] for p in probs] for r in exact_quantiles(df, "v", probs, "g").collect()}
+    want = {}
+    for g in {g for g, v in rows if v is not None}:
+        vals = np.array(sorted(v for gg, v in rows if gg == g and v is not None), dtype=float)
+        want[g] = [float(np.quantile(vals, p)) for p in probs]
+    assert set(got) == set(want)
+    for g in want:
+        assert np.allclose(got[g], want[g])
