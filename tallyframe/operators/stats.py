@@ -169,7 +169,7 @@ def word_collocations(df: DataFrame, col: str, block_list=(), threshold: float =
     )
 
 
-def exact_quantiles(df: DataFrame, col: str, probs, by: str, names=None) -> DataFrame:
+def exact_quantiles(df: DataFrame, col: str, probs, by: str, names=None, extra=None) -> DataFrame:
     """Exact quantiles of ``col`` per ``by`` group, interpolating linearly between order
     statistics (position ``p * (n - 1)`` of the sorted values), one column per prob.
 
@@ -177,14 +177,19 @@ def exact_quantiles(df: DataFrame, col: str, probs, by: str, names=None) -> Data
     gets its dense position from per-partition counts, and an equi-join on position picks
     only the two order statistics around each target (a table of at most two rows per
     group and prob, which is broadcast; meant for a modest number of groups).
+    ``extra`` maps output names to aggregates over ``col`` (as ``F.col(col)``) computed in
+    the same per-group pass, such as the mean.
     """
     from tallyframe.sources.files import with_row_number
 
     probs = list(probs)
     names = list(names) if names is not None else [f"q{int(round(p * 100)):02d}" for p in probs]
-    values = df.where(F.col(col).isNotNull()).select(F.col(by), F.col(col).cast("double").alias("_v"))
+    extra = dict(extra or {})
+    values = df.where(F.col(col).isNotNull()).select(F.col(by), F.col(col), F.col(col).cast("double").alias("_v"))
     ranked = with_row_number(values, "_pos", order_by=[F.col(by).asc_nulls_first(), F.col("_v")])
-    groups = ranked.groupBy(by).agg(F.min("_pos").alias("_start"), F.count(F.lit(1)).alias("_n"))
+    groups = ranked.groupBy(by).agg(
+        F.min("_pos").alias("_start"), F.count(F.lit(1)).alias("_n"), *[a.alias(n) for n, a in extra.items()]
+    )
     targets = groups.select(
         by,
         "_start",
@@ -217,7 +222,9 @@ def exact_quantiles(df: DataFrame, col: str, probs, by: str, names=None) -> Data
     wide = picked.groupBy(by).agg(
         *[F.max(F.when(F.col("_i") == i, F.col("_q"))).alias(n) for i, n in enumerate(names)]
     )
-    return wide
+    if not extra:
+        return wide
+    return groups.select(by, *extra).join(wide, by).select(by, *extra, *names)
 
 
 def fill_integer_range(counts: DataFrame, col: str, fill: dict) -> DataFrame:

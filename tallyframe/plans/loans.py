@@ -24,7 +24,7 @@ from tallyframe.operators.joins import cumulative_asof_join
 from tallyframe.operators.stats import exact_quantiles, fill_integer_range, fixed_bins
 from tallyframe.operators.windows import rolling_mean
 from tallyframe.sources.tables import read_table, scan_catalog, write_table, write_new_table
-from tallyframe.session import new_output_path
+from tallyframe.session import new_output_path, shared_dir
 
 SNAPSHOT = dt.datetime(2022, 12, 8)
 
@@ -326,9 +326,9 @@ def shortfall_statistics(overdue: DataFrame) -> DataFrame:
     overdue rows is never gathered into one task.
     """
     names = ["median", "q05", "q25", "q75", "q95"]
-    quantiles = exact_quantiles(overdue, "sum_diff", [0.5, 0.05, 0.25, 0.75, 0.95], "is_closed", names)
-    means = overdue.groupBy("is_closed").agg(F.avg("sum_diff").cast("double").alias("mean"))
-    return means.join(quantiles, "is_closed").select("is_closed", "mean", *names)
+    mean = {"mean": F.avg("sum_diff").cast("double")}
+    out = exact_quantiles(overdue, "sum_diff", [0.5, 0.05, 0.25, 0.75, 0.95], "is_closed", names, extra=mean)
+    return out.select("is_closed", "mean", *names)
 
 
 def shortfall_quantiles_approx(overdue: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -440,9 +440,16 @@ def peak_drilldown(overdue: DataFrame, orders: DataFrame, plan: DataFrame, as_of
 # ---------------------------------------------------------------- jobs over a folder
 
 
-def _overdue_from(spark: SparkSession, folder: str, **options) -> DataFrame:
+def _overdue_from(spark: SparkSession, folder: str, reused: bool = False, **options) -> DataFrame:
+    """Overdue instalments of the folder's tables. With ``reused`` the rows are
+    checkpointed to the shared checkpoint folder first, so a report that reads them
+    several times (a sort with its sampling pass, a self-join) computes them once."""
     t = load_loans(spark, folder)
-    return overdue_instalments(t["loan_orders"], t["loan_plan"], t["loan_payments"], **options)
+    overdue = overdue_instalments(t["loan_orders"], t["loan_plan"], t["loan_payments"], **options)
+    if reused:
+        shared_dir(spark)
+        overdue = overdue.checkpoint(eager=True)
+    return overdue
 
 
 def catalog_load_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -525,7 +532,7 @@ def shortfall_histogram_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shortfall_statistics_job(spark: SparkSession, folder: str) -> DataFrame:
-    return shortfall_statistics(_overdue_from(spark, folder))
+    return shortfall_statistics(_overdue_from(spark, folder, reused=True))
 
 
 def shortfall_quantiles_approx_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -571,5 +578,5 @@ def overdue_amount_trend_rescaled_job(spark: SparkSession, folder: str) -> DataF
 
 def peak_drilldown_job(spark: SparkSession, folder: str) -> DataFrame:
     t = load_loans(spark, folder)
-    overdue = overdue_instalments(t["loan_orders"], t["loan_plan"], t["loan_payments"])
+    overdue = _overdue_from(spark, folder, reused=True)
     return peak_drilldown(overdue, t["loan_orders"], t["loan_plan"])
