@@ -22,7 +22,6 @@ from tallyframe.operators.stats import (
     top_k,
     top_k_label_mean,
     top_n_with_other,
-    value_counts,
     word_collocations,
     word_frequencies,
 )
@@ -122,11 +121,16 @@ def feature_density(tracks: DataFrame, grid: int = 200, bins: int = 30) -> DataF
     return kde(tracks, AUDIO_FEATURES, grid, bins)
 
 
-def _attribute_counts(df: DataFrame) -> DataFrame:
-    parts = [
-        value_counts(df, c).select(F.lit(c).alias("attribute"), F.col(c).alias("value"), "n") for c in ("key", "mode")
-    ]
-    return parts[0].unionByName(parts[1])
+def _attribute_counts(df: DataFrame, attributes=("key", "mode")) -> DataFrame:
+    """Rows per non-null value of each attribute, in one pass over (attribute, value) cells."""
+    cells = F.explode(F.array(*[F.struct(F.lit(a).alias("attribute"), F.col(a).alias("value")) for a in attributes]))
+    return (
+        df.select(cells.alias("_c"))
+        .select("_c.attribute", "_c.value")
+        .where(F.col("value").isNotNull())
+        .groupBy("attribute", "value")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
 
 
 def key_mode_distribution(tracks: DataFrame, top: int | None = None) -> DataFrame:

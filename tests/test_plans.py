@@ -48,3 +48,10 @@ def test_overdue_job_reads_only_needed_columns(spark, sf0001):
 def test_top_k_is_planned_without_a_full_sort(spark, sf0001):
     plan = _plan(tracks.largest_collaborations_job(spark, sf0001))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_payment_dedup_shuffle_hashes_the_whole_row(spark, sf0001):
+    plan = _plan(loans.overdue_counts_by_status_job(spark, sf0001))
+    assert "hashpartitioning(order_id#" in plan
+    dedup = [line for line in plan.splitlines() if "hashpartitioning(order_id" in line and "paid_at" in line]
+    assert dedup, plan

@@ -133,3 +133,10 @@ def test_running_total_blocks_agree(spark, block_size):
         acc += v or 0
         expected.append((s, i, None if v is None else acc))
     assert got == expected
+
+
+def test_clean_deals_ignore_partitioning(spark, sf001):
+    sheet = sales.load_sheet(spark, sf001)
+    base = sorted(tuple(r) for r in sales.clean_deals(sheet).collect())
+    shuffled = sales.clean_deals(sheet.repartition(11).sortWithinPartitions("client_id"))
+    assert sorted(tuple(r) for r in shuffled.collect()) == base

@@ -48,3 +48,11 @@ def test_collocations_find_a_fixed_phrase(spark):
     df = spark.createDataFrame(titles, "t string")
     got = {r["phrase"]: r["n"] for r in word_collocations(df, "t", threshold=30).collect()}
     assert got == {"Blue Moon": 40}
+
+
+def test_reports_ignore_partitioning(spark, sf001):
+    raw = tracks.load_songs(spark, sf001)
+    for report in (tracks.top_track_per_year, tracks.title_words, tracks.key_mode_distribution):
+        base = sorted(tuple(r) for r in report(tracks.clean_tracks(raw)).collect())
+        shuffled = report(tracks.clean_tracks(raw.repartition(9)))
+        assert sorted(tuple(r) for r in shuffled.collect()) == base
