@@ -569,6 +569,16 @@ def overdue_amount_trend_job(spark: SparkSession, folder: str) -> DataFrame:
     return overdue_amount_trend(_overdue_from(spark, folder))
 
 
+def overdue_count_trend_as_of_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Overdue instalments per due date under the stricter definition (unpaid ones count)."""
+    return overdue_count_trend(_overdue_from(spark, folder, include_unpaid=True, as_of=SNAPSHOT))
+
+
+def overdue_amount_trend_as_of_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Total shortfall per due date under the stricter definition (unpaid ones count)."""
+    return overdue_amount_trend(_overdue_from(spark, folder, include_unpaid=True, as_of=SNAPSHOT))
+
+
 def overdue_amount_trend_rescaled_job(spark: SparkSession, folder: str) -> DataFrame:
     """The shortfall trend after repairing the mis-scaled schedules."""
     t = load_loans(spark, folder)

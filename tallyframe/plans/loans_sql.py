@@ -153,6 +153,10 @@ OVERDUE_COUNT_TREND_SQL = _with_overdue(_TREND_COUNT)
 
 OVERDUE_AMOUNT_TREND_SQL = _with_overdue(_TREND_AMOUNT)
 
+OVERDUE_COUNT_TREND_AS_OF_SQL = _with_overdue(_TREND_COUNT, as_of=True)
+
+OVERDUE_AMOUNT_TREND_AS_OF_SQL = _with_overdue(_TREND_AMOUNT, as_of=True)
+
 OVERDUE_AMOUNT_TREND_RESCALED_SQL = _with_overdue(_TREND_AMOUNT, plan="rescaled_plan")
 
 PEAK_DRILLDOWN_SQL = _with_overdue("""

@@ -24,6 +24,8 @@ ORACLE_PAIRS = [
     (loans.overdue_count_trend_job, q.OVERDUE_COUNT_TREND_SQL),
     (loans.overdue_amount_trend_job, q.OVERDUE_AMOUNT_TREND_SQL),
     (loans.overdue_amount_trend_rescaled_job, q.OVERDUE_AMOUNT_TREND_RESCALED_SQL),
+    (loans.overdue_count_trend_as_of_job, q.OVERDUE_COUNT_TREND_AS_OF_SQL),
+    (loans.overdue_amount_trend_as_of_job, q.OVERDUE_AMOUNT_TREND_AS_OF_SQL),
     (loans.peak_drilldown_job, q.PEAK_DRILLDOWN_SQL),
     (loans.plan_rescaled_job, q.PLAN_RESCALED_SQL),
     (loans.plan_duplicate_due_dates_job, q.PLAN_DUPLICATE_DUE_DATES_SQL),

@@ -56,3 +56,42 @@ def test_reports_ignore_partitioning(spark, sf001):
         base = sorted(tuple(r) for r in report(tracks.clean_tracks(raw)).collect())
         shuffled = report(tracks.clean_tracks(raw.repartition(9)))
         assert sorted(tuple(r) for r in shuffled.collect()) == base
+
+
+def _songs(spark):
+    """Made-up songs: a corrupt stream count, comma-grouped and missing chart ranks, a
+    tie for a year's top song and titles with punctuation and accents."""
+    base = dict(artist_count=1, released_month=1, released_day=1, in_spotify_playlists=1, in_spotify_charts=0,
+                in_apple_playlists=0, in_apple_charts=0, in_deezer_playlists="0", in_deezer_charts=0, bpm=100,
+                mode="Major", danceability_pct=50, valence_pct=50, energy_pct=50, acousticness_pct=0,
+                instrumentalness_pct=0, liveness_pct=10, speechiness_pct=5)
+    rows = [
+        dict(base, row_no=0, track_name="Blue Sky (feat. Bo)", artists_name="Al, Bo", released_year=2022, streams="100", in_shazam_charts="5", key="C#"),
+        dict(base, row_no=1, track_name="Blue-Moon Remix", artists_name="Al", released_year=2022, streams="100", in_shazam_charts=None, key=None),
+        dict(base, row_no=2, track_name="blue REMIX", artists_name="Cy", released_year=1958, streams="BPM110", in_shazam_charts="1,200", key="C#"),
+        dict(base, row_no=3, track_name="Café 2", artists_name="Al,Cy , Di", released_year=2021, streams="51", in_shazam_charts="0", key="A"),
+    ]
+    return spark.createDataFrame([tuple(r[f] for f in tracks.RAW_SCHEMA.fieldNames()) for r in rows], tracks.RAW_SCHEMA)
+
+
+def test_small_listing(spark):
+    raw = _songs(spark)
+    audit = {(r["row_no"], r["column_name"]) for r in tracks.non_numeric_audit(raw).collect()}
+    assert audit == {(2, "streams"), (2, "in_shazam_charts")}
+    clean = {r["row_no"]: r for r in tracks.clean_tracks(raw).collect()}
+    assert clean[2]["streams"] == 83 and clean[2]["in_shazam_charts"] == 1200
+    assert clean[1]["in_shazam_charts"] is None
+    from tallyframe.operators.quality import column_profile
+
+    prof = {r["column_name"]: r for r in column_profile(tracks.clean_tracks(raw), exclude=("row_no",)).collect()}
+    assert (prof["key"]["n_unique"], prof["key"]["n_missing"]) == (3, 1)
+    assert prof["released_year"]["kind"] == "qualitative" and prof["bpm"]["kind"] == "quantitative"
+    t = tracks.clean_tracks(raw)
+    keys = {(r["attribute"], r["value"]): r["n"] for r in tracks.key_mode_distribution(t).collect()}
+    assert keys == {("key", "C#"): 2, ("key", "A"): 1, ("mode", "Major"): 4}
+    artists = {r["artist"]: r["n_tracks"] for r in tracks.artist_track_counts(t).collect()}
+    assert artists == {"Al": 3, "Cy": 2, "Bo": 1, "Di": 1}
+    top = {r["released_year"]: r["row_no"] for r in tracks.top_track_per_year(t).collect()}
+    assert top == {1958: 2, 2021: 3, 2022: 0}
+    words = {r["word"]: r["n"] for r in tracks.title_words(t, block_list=()).collect()}
+    assert words == {"Blue": 2, "Bluemoon": 1, "Bo": 1, "Caf": 1, "Feat": 1, "Remix": 2, "Sky": 1}
