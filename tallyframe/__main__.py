@@ -63,12 +63,13 @@ def main(argv=None) -> int:
 
 
 def _summary(name: str, job) -> str:
-    """First docstring line of the job, or of the analysis function it runs."""
+    """First sentence of the job's docstring, or of the analysis function it runs."""
     prefix, base = name.split(".", 1)
     for fn in (job, getattr(MODULES[prefix], base, None)):
         doc = inspect.getdoc(fn) if fn is not None else None
         if doc:
-            return doc.splitlines()[0]
+            paragraph = " ".join(doc.split("\n\n", 1)[0].split())
+            return paragraph.split(". ", 1)[0].rstrip(".") + "."
     return ""
 
 
