@@ -148,10 +148,15 @@ def word_collocations(df: DataFrame, col: str, block_list=(), threshold: float =
     ).select("_p.first", "_p.second")
     pair_counts = pairs.groupBy("first", "second").agg(F.count(F.lit(1)).alias("n"))
     unigrams = words.select(F.explode("_w").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("c"))
-    total = unigrams.agg(F.sum("c").cast("double")).scalar()
+    total_words = unigrams.agg(F.sum("c").cast("double")).scalar()
     c1 = unigrams.select(F.col("word").alias("first"), F.col("c").cast("double").alias("c1"))
     c2 = unigrams.select(F.col("word").alias("second"), F.col("c").cast("double").alias("c2"))
-    scored = pair_counts.join(c1, "first").join(c2, "second").withColumn("c12", F.col("n").cast("double"))
+    scored = (
+        pair_counts.join(c1, "first")
+        .join(c2, "second")
+        .withColumns({"c12": F.col("n").cast("double"), "_total": total_words})
+    )
+    total = F.col("_total")
     p = F.col("c2") / total
     p1 = F.col("c12") / F.col("c1")
     p2 = (F.col("c2") - F.col("c12")) / (total - F.col("c1"))
