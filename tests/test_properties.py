@@ -83,3 +83,62 @@ def test_exact_quantiles_match_numpy(spark, rows):
     assert set(got) == set(want)
     for g in want:
         assert np.allclose(got[g], want[g])
+
+
+loan_book = st.tuples(
+    st.lists(st.tuples(st.integers(1, 4), st.integers(0, 40), st.integers(1, 6)), min_size=1, max_size=14),
+    st.lists(
+        st.tuples(st.integers(1, 5), st.integers(0, 45), st.integers(0, 23), st.one_of(st.none(), st.integers(1, 30))),
+        max_size=30,
+    ),
+    st.lists(st.one_of(st.none(), st.integers(0, 50)), min_size=4, max_size=4),
+)
+
+
+def _brute_force_overdue(plan, payments, closed, include_unpaid, as_of):
+    """The overdue rules spelled out row by row."""
+    inst = {}
+    for k, d, total in plan:
+        key = (k, BASE + dt.timedelta(days=d))
+        inst[key] = max(inst.get(key, Decimal(0)), Decimal(total * 10))
+    distinct = {(k, BASE + dt.timedelta(days=d, hours=h), v) for k, d, h, v in payments if v is not None}
+    rows = []
+    for k in sorted({k for k, _ in inst}):
+        numbered = 0
+        for (kk, at) in sorted(x for x in inst if x[0] == k):
+            paid = [Decimal(v) for pk, t, v in distinct if pk == k and t.date() <= at.date()]
+            if not paid and not include_unpaid:
+                continue
+            numbered += 1
+            if as_of is not None and at > as_of:
+                continue
+            diff = inst[(k, at)] - sum(paid, Decimal(0))
+            c = closed.get(k)
+            if diff > Decimal("0.01") and (c is None or c >= at):
+                rows.append((k, at, diff, numbered, c is not None))
+    return sorted(rows)
+
+
+@settings(max_examples=25, deadline=None)
+@given(loan_book, st.booleans())
+def test_overdue_matches_brute_force(spark, book, strict):
+    from tallyframe.plans import loans
+
+    plan, payments, closed_days = book
+    # loan 1 takes every payment of loan 5 as well, so one key holds most rows
+    payments = payments + [(1, d, h, v) for k, d, h, v in payments if k == 5]
+    closed = {k: (None if d is None else BASE + dt.timedelta(days=d, hours=7)) for k, d in zip(range(1, 5), closed_days)}
+    orders = spark.createDataFrame(
+        [(k, BASE, BASE, closed[k], 100.0) for k in range(1, 5)], loans.RAW_SCHEMAS["loan_orders"]
+    )
+    plan_df = spark.createDataFrame(
+        [(k, BASE + dt.timedelta(days=d), float(t * 10)) for k, d, t in plan], loans.RAW_SCHEMAS["loan_plan"]
+    )
+    pay_df = spark.createDataFrame(
+        [(k, BASE + dt.timedelta(days=d, hours=h), None if v is None else float(v)) for k, d, h, v in payments],
+        loans.RAW_SCHEMAS["loan_payments"],
+    )
+    as_of = BASE + dt.timedelta(days=30) if strict else None
+    out = loans.overdue_instalments(orders, plan_df, pay_df, include_unpaid=strict, as_of=as_of).collect()
+    got = sorted((r["order_id"], r["plan_at"], r["sum_diff"], r["n_payment"], r["is_closed"]) for r in out)
+    assert got == _brute_force_overdue(plan, payments, closed, strict, as_of)
