@@ -78,17 +78,23 @@ def ranked_counts(counts: DataFrame, value: str, count: str, top: int, by=None,
 
 def top_n_with_other(df: DataFrame, col: str, n: int = 3, other: str = "other") -> DataFrame:
     """The ``n`` most frequent values under their own decimal label, every other row
-    under ``other`` (present only when it has rows), and each label's share of rows."""
+    under ``other`` (present only when it has rows), and each label's share of rows.
+
+    A distributed top-k picks the ``n`` values; that ``n``-row table is broadcast to
+    relabel the counts, which are then regrouped into at most ``n + 1`` labels.
+    """
     counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("n"))
-    w = Window.orderBy(F.desc("n"), F.asc_nulls_last(col))
-    labelled = counts.withColumn("_r", F.row_number().over(w)).withColumn(
-        "label", F.when(F.col("_r") <= n, F.col(col).cast("string")).otherwise(F.lit(other))
+    top = (
+        counts.orderBy(F.desc("n"), F.asc_nulls_last(col))
+        .limit(n)
+        .select(F.col(col).alias("_top"), F.lit(True).alias("_is_top"))
     )
-    return (
-        labelled.groupBy("label")
-        .agg(F.sum("n").alias("n"))
-        .withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy()))
-        .select("label", F.col("n").cast("bigint").alias("n"), F.col("share").cast("double").alias("share"))
+    labelled = counts.join(F.broadcast(top), counts[col].eqNullSafe(top["_top"]), "left").withColumn(
+        "label", F.when(F.col("_is_top"), F.col(col).cast("string")).otherwise(F.lit(other))
+    )
+    grouped = labelled.groupBy("label").agg(F.sum("n").alias("n"))
+    return grouped.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy())).select(
+        "label", F.col("n").cast("bigint").alias("n"), F.col("share").cast("double").alias("share")
     )
 
 
@@ -181,7 +187,7 @@ def exact_quantiles(df: DataFrame, col: str, probs, by: str, names=None, extra=N
     No task holds a whole group: the values are range-sorted by (group, value), every row
     gets its dense position from per-partition counts, and an equi-join on position picks
     only the two order statistics around each target (a table of at most two rows per
-    group and prob, which is broadcast; meant for a modest number of groups).
+    group and prob; AQE broadcasts it when its measured size allows).
     ``extra`` maps output names to aggregates over ``col`` (as ``F.col(col)``) computed in
     the same per-group pass, such as the mean.
     """
@@ -215,7 +221,7 @@ def exact_quantiles(df: DataFrame, col: str, probs, by: str, names=None, extra=N
     ).distinct()
     picked = (
         ranked.select("_pos", "_v")
-        .join(F.broadcast(ends), "_pos")
+        .join(ends, "_pos")
         .groupBy(by, "_i", "_at")
         .agg(
             F.max(F.when(F.col("_pos") == F.col("_lo_pos"), F.col("_v"))).alias("_lo"),
@@ -235,23 +241,20 @@ def exact_quantiles(df: DataFrame, col: str, probs, by: str, names=None, extra=N
 def fill_integer_range(counts: DataFrame, col: str, fill: dict) -> DataFrame:
     """One row per integer from the smallest to the largest ``col``, missing ones filled.
 
-    ``counts`` holds one row per distinct integer, so it is gathered into a single
-    aggregate row (a map from value to counts) and expanded over the integer range;
-    no join back to ``counts`` is needed.
+    The range comes from one global aggregate (partial per task), is expanded into a grid
+    of integers and joined back to ``counts`` on the value; nothing is gathered into a
+    single task beyond the one-row range.
     """
     col_type = counts.schema[col].dataType
-    others = [c for c in counts.columns if c != col]
-    entries = F.map_from_entries(F.collect_list(F.struct(F.col(col).cast("long"), F.struct(*others))))
-    row = counts.agg(F.min(col).cast("long").alias("_lo"), F.max(col).cast("long").alias("_hi"), entries.alias("_m"))
-    grid = row.where(F.col("_lo").isNotNull()).select(
-        F.explode(F.sequence(F.col("_lo"), F.col("_hi"))).alias("_v"), "_m"
+    span = counts.agg(F.min(col).cast("long").alias("_lo"), F.max(col).cast("long").alias("_hi"))
+    grid = (
+        span.where(F.col("_lo").isNotNull())
+        .select(F.explode(F.sequence(F.col("_lo"), F.col("_hi"))).alias("_v"))
+        .select(F.col("_v").cast(col_type).alias(col))
     )
-    return grid.select(
-        F.col("_v").cast(col_type).alias(col),
-        *[
-            F.coalesce(F.element_at(F.col("_m"), F.col("_v"))[c], F.lit(fill[c]).cast(counts.schema[c].dataType)).alias(c)
-            for c in others
-        ],
+    others = [c for c in counts.columns if c != col]
+    return grid.join(counts, col, "left").select(
+        col, *[F.coalesce(F.col(c), F.lit(fill[c]).cast(counts.schema[c].dataType)).alias(c) for c in others]
     )
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,6 +28,7 @@ from tallyframe.functions.scalars import (
 from tallyframe.operators import quality
 from tallyframe.operators.stats import value_counts
 from tallyframe.operators.windows import fill_sections, running_total
+from tallyframe.sources.files import with_row_number
 from tallyframe.sources.tables import read_table, write_new_table
 
 # Status, deal-type and document words of the sheet, as stored.
@@ -244,8 +245,8 @@ def manager_ranking(deals: DataFrame, year: int, month: int) -> DataFrame:
         .groupBy("sale")
         .agg(F.coalesce(F.sum("sum"), F.lit(0).cast(MONEY_TOTAL)).cast(MONEY_TOTAL).alias("revenue"))
     )
-    w = Window.orderBy(F.desc("revenue"), F.asc("sale"))
-    return per_manager.withColumn("rank", F.row_number().over(w).cast("int"))
+    ranked = with_row_number(per_manager, "_pos", order_by=[F.desc("revenue"), F.asc("sale")])
+    return ranked.select("sale", "revenue", (F.col("_pos") + 1).cast("int").alias("rank"))
 
 
 def deal_type_mix(deals: DataFrame, year: int, month: int) -> DataFrame:
