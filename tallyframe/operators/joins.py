@@ -36,6 +36,7 @@ def cumulative_asof_join(
     value: str,
     total_name: str = "total_to_date",
     count_name: str = "n_to_date",
+    count_col: str | None = None,
 ) -> DataFrame:
     """For every checkpoint row, the sum and count of its key's events dated on or before
     the checkpoint's calendar day.
@@ -48,12 +49,16 @@ def cumulative_asof_join(
     every checkpoint. One shuffle on the key feeds that window, and a key holds at most
     one row per day plus its checkpoints there. The result stays hash-partitioned on
     ``key``, so later aggregates and windows on the key need no further shuffle.
-    Checkpoints with no event get 0 and a count of 0.
+    Checkpoints with no event get 0 and a count of 0. When the events are already
+    partial sums, ``count_col`` names the column holding how many events each row stands for.
     """
     daily = (
         events.where(F.col(value).isNotNull())
         .groupBy(F.col(key), F.to_date(F.col(event_at)).alias("_day"))
-        .agg(F.sum(value).alias("_v"), F.count(F.lit(1)).alias("_n"))
+        .agg(
+            F.sum(value).alias("_v"),
+            (F.sum(count_col).cast("bigint") if count_col else F.count(F.lit(1))).alias("_n"),
+        )
         .withColumn("_kind", F.lit(0))
     )
     value_type = daily.schema["_v"].dataType

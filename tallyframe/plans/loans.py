@@ -218,23 +218,27 @@ def distinct_payments(payments: DataFrame) -> DataFrame:
     )
 
 
-def paid_to_date(plan: DataFrame, payments: DataFrame) -> DataFrame:
+def paid_to_date(plan: DataFrame, payments: DataFrame, count_col: str | None = None) -> DataFrame:
     """Every instalment with the money its loan had paid by the due day (0 if nothing)
     and the number of those payments.
 
     Schedule rows enter the as-of join as they are; repeated due times get the same
     paid sum there and are merged afterwards by an aggregate on (order_id, plan_at),
     which runs on the join's partitioning by order_id without another shuffle.
+    ``count_col`` says that ``payments`` are already deduplicated partial sums (as in
+    the streaming job) carrying their number of payments in that column.
     """
+    events = distinct_payments(payments) if count_col is None else payments
     joined = cumulative_asof_join(
         plan.select("order_id", "plan_at", money("plan_sum_total").alias("plan_sum_total")),
-        distinct_payments(payments),
+        events,
         key="order_id",
         at="plan_at",
         event_at="paid_at",
         value="paid_sum",
         total_name="paid_to_date",
         count_name="n_paid",
+        count_col=count_col,
     )
     return joined.groupBy("order_id", "plan_at").agg(
         F.max("plan_sum_total").alias("plan_sum_total"),
