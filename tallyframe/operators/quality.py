@@ -62,8 +62,14 @@ def empty_columns(df: DataFrame) -> DataFrame:
 
 
 def drop_empty_columns(df: DataFrame, keep=()) -> DataFrame:
-    """Drops the columns that are null in every row; reads one aggregate row to decide."""
-    empty = [r["column_name"] for r in empty_columns(df).collect() if r["column_name"] not in set(keep)]
+    """Drops the columns that are null in every row; reads one aggregate row to decide.
+
+    Only the columns outside ``keep`` are counted, so the scan reads just those columns.
+    """
+    candidates = [c for c in df.columns if c not in set(keep)]
+    if not candidates:
+        return df
+    empty = [r["column_name"] for r in empty_columns(df.select(*candidates)).collect()]
     return df.drop(*empty)
 
 
