@@ -281,6 +281,21 @@ def fixed_bins(df: DataFrame, col: str, start, step, n_bins: int, by: str, edge_
     )
 
 
+def histogram_edges(df: DataFrame, col: str, start, stop, step, by: str | None = None, edge_type=T.DoubleType()) -> DataFrame:
+    """Counts in the fixed bins ``start, start + step, ..., stop`` (the last closed), per
+    ``by`` group when given; values outside are left out, empty bins are kept."""
+    n_bins = int(round((stop - start) / step))
+    if by:
+        return fixed_bins(df, col, start, step, n_bins, by, edge_type)
+    out = fixed_bins(df.withColumn("_all", F.lit(0)), col, start, step, n_bins, "_all", edge_type)
+    return out.drop("_all")
+
+
+def histogram(df: DataFrame, cols, bins: int) -> DataFrame:
+    """Equal-width histograms of several columns with the same number of bins."""
+    return equal_width_histogram(df, {c: bins for c in cols})
+
+
 def _long_form(df: DataFrame, cols) -> DataFrame:
     """(feature, value) rows for the given columns, nulls left out."""
     structs = [F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in cols]

@@ -105,15 +105,21 @@ def group_last(df: DataFrame, keys, col: str, order_by: str) -> DataFrame:
     return df.groupBy(*keys).agg(F.max_by(F.col(col), F.when(F.col(col).isNotNull(), F.col(order_by))).alias(col))
 
 
-def quantiles(df: DataFrame, col: str, probs, by=None, exact: bool = True, accuracy: int = 10000) -> DataFrame:
-    """Quantiles of ``col`` (per ``by`` group): exact with linear interpolation, or from a
-    mergeable sketch with rank error about 1/accuracy."""
-    q = F.percentile(F.col(col).cast("double"), list(probs)) if exact else F.percentile_approx(col, list(probs), accuracy)
-    grouped = df.groupBy(*([by] if isinstance(by, str) else (by or [])))
-    return grouped.agg(q.alias("_q")).select(
-        *([by] if isinstance(by, str) else (by or [])),
-        *[F.col("_q")[i].alias(f"q{int(round(p * 100)):02d}") for i, p in enumerate(probs)],
-    )
+def quantiles(df: DataFrame, col: str, probs, by: str | None = None, exact: bool = True, accuracy: int = 10000) -> DataFrame:
+    """Quantiles of ``col`` (per ``by`` group), one column ``qNN`` per prob: exact with
+    linear interpolation by a distributed sort, or from a mergeable sketch with rank
+    error about 1/accuracy."""
+    from tallyframe.operators.stats import exact_quantiles
+
+    names = [f"q{int(round(p * 100)):02d}" for p in probs]
+    group = by or "_all"
+    source = df if by else df.withColumn("_all", F.lit(0))
+    if exact:
+        out = exact_quantiles(source, col, list(probs), group, names)
+    else:
+        q = F.percentile_approx(col, list(probs), accuracy)
+        out = source.groupBy(group).agg(q.alias("_q")).select(group, *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
+    return out if by else out.drop("_all")
 
 
 def histogram_discrete(df: DataFrame, col: str) -> DataFrame:

@@ -366,9 +366,12 @@ def first_overdue_distribution(overdue: DataFrame, per_loan: bool = False) -> Da
     return fill_integer_range(counts, "first_n_payment", {"n": 0})
 
 
-def consecutive_overdue(overdue: DataFrame) -> DataFrame:
+def consecutive_overdue(overdue: DataFrame, longest: bool = False) -> DataFrame:
     """Per loan, adjacent overdue instalment numbers plus one; separate runs add up and
-    loans with no adjacent pair are left out."""
+    loans with no adjacent pair are left out. ``longest=True`` gives the longest unbroken
+    run instead (:func:`longest_overdue_run`)."""
+    if longest:
+        return longest_overdue_run(overdue)
     w = Window.partitionBy("order_id").orderBy("n_payment")
     step = F.col("n_payment") - F.lag("n_payment").over(w)
     return (

@@ -254,9 +254,13 @@ def deal_type_mix(deals: DataFrame, year: int, month: int) -> DataFrame:
     return value_counts(deals.where(_in_report_month(year, month)), "new_current")
 
 
-def document_counts(deals: DataFrame, year: int, month: int) -> DataFrame:
-    """Deals per document type of one report month."""
-    return value_counts(deals.where(_in_report_month(year, month)), "document")
+def document_counts(deals: DataFrame, year: int, month: int, received_in: tuple[int, int] | None = None) -> DataFrame:
+    """Deals per document type of one report month; with ``received_in=(year, month)``
+    only the deals whose contract arrived in that month."""
+    rows = deals.where(_in_report_month(year, month))
+    if received_in is not None:
+        rows = rows.where(in_month("receiving_date", *received_in))
+    return value_counts(rows, "document")
 
 
 def originals_received(deals: DataFrame, report: tuple[int, int], received: tuple[int, int]) -> DataFrame:
@@ -300,9 +304,12 @@ def _bonus_per_manager(rated: DataFrame) -> DataFrame:
     )
 
 
-def bonus_carryover(deals: DataFrame, cutoff: dt.datetime = BONUS_CUTOFF) -> DataFrame:
+def bonus_carryover(deals: DataFrame, cutoff: dt.datetime = BONUS_CUTOFF, full_rules: bool = False) -> DataFrame:
     """Bonus still owed per manager at the cutoff: carry-over deals at 5% above 10,000,
-    else 3% (exactly 10,000 takes 3%)."""
+    else 3% (exactly 10,000 takes 3%). ``full_rules=True`` applies the full written rules
+    (:func:`bonus_carryover_full_rules`)."""
+    if full_rules:
+        return bonus_carryover_full_rules(deals, cutoff)
     rated = carryover_deals(deals, cutoff).withColumn("_rate", _tier(F.col("sum")))
     return _bonus_per_manager(rated)
 

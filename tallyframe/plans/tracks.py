@@ -148,12 +148,12 @@ def artist_track_counts(tracks: DataFrame, top: int = 25) -> DataFrame:
     )
 
 
-def _top_label_means(tracks: DataFrame, label: str, out_label: str, k: int) -> DataFrame:
+def _top_label_means(tracks: DataFrame, label: str, out_label: str, k: int, metrics=RANKING_METRICS) -> DataFrame:
     parts = [
         top_k_label_mean(tracks, label, m, k, "row_no").select(
             F.lit(m).alias("metric"), F.col(label).alias(out_label), "mean_value", "n_rows"
         )
-        for m in RANKING_METRICS
+        for m in metrics
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -161,14 +161,14 @@ def _top_label_means(tracks: DataFrame, label: str, out_label: str, k: int) -> D
     return out
 
 
-def top_artists(tracks: DataFrame, k: int = 10) -> DataFrame:
+def top_artists(tracks: DataFrame, k: int = 10, metrics=RANKING_METRICS) -> DataFrame:
     """Artist labels (as stored, not split) of the top ``k`` songs per ranking metric."""
-    return _top_label_means(tracks, "artists_name", "artist_label", k)
+    return _top_label_means(tracks, "artists_name", "artist_label", k, metrics)
 
 
-def top_tracks(tracks: DataFrame, k: int = 10) -> DataFrame:
+def top_tracks(tracks: DataFrame, k: int = 10, metrics=RANKING_METRICS) -> DataFrame:
     """Titles of the top ``k`` songs per ranking metric."""
-    return _top_label_means(tracks, "track_name", "track_name", k)
+    return _top_label_means(tracks, "track_name", "track_name", k, metrics)
 
 
 def release_calendar(tracks: DataFrame, top: int = 14) -> DataFrame:

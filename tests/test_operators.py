@@ -122,3 +122,27 @@ def test_table_helpers(spark):
     assert blanked[0]["s"] is None and blanked[2]["s"] == "y"
     days = df.select(tables.time_since(F.col("t"), dt.datetime(2021, 7, 1), whole_days=True)).collect()
     assert sorted(r[0] for r in days) == [-1, 2, 31]
+
+
+def test_quantiles_and_histogram_edges_without_groups(spark):
+    df = spark.createDataFrame([(float(v),) for v in [1, 2, 3, 4, 10]] + [(None,)], "x double")
+    q = tables.quantiles(df, "x", [0.5, 0.25]).first()
+    assert (q["q50"], q["q25"]) == (3.0, 2.0)
+    approx = tables.quantiles(df, "x", [0.5], exact=False).first()
+    assert approx["q50"] == 3.0
+    bins = [(r["bin_start"], r["n"]) for r in stats.histogram_edges(df, "x", 0, 10, 5).orderBy("bin_start").collect()]
+    assert bins == [(0.0, 4), (5.0, 1)]
+
+
+def test_option_switches(spark):
+    from tallyframe.plans import loans, sales
+    from tests.test_loans import _worked_example
+    from tests.test_sales import _sheet
+
+    orders, plan, pays = _worked_example(spark)
+    overdue = loans.overdue_instalments(orders, plan, pays)
+    assert sorted(loans.consecutive_overdue(overdue, longest=True).collect()) == sorted(loans.longest_overdue_run(overdue).collect())
+    deals = sales.clean_deals(_sheet(spark))
+    assert sorted(sales.bonus_carryover(deals, full_rules=True).collect()) == sorted(sales.bonus_carryover_full_rules(deals).collect())
+    received = {r["document"]: r["n"] for r in sales.document_counts(deals, 2021, 5, received_in=(2021, 6)).collect()}
+    assert received == {"оригинал": 1}
