@@ -49,6 +49,8 @@ def shared_dir(spark: SparkSession) -> str:
     """
     configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if configured:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
     current = spark.sparkContext.getCheckpointDir()
     if current:
