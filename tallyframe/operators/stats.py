@@ -404,77 +404,111 @@ def correlation_matrix(df: DataFrame, cols) -> DataFrame:
     """Pearson r for every ordered pair of columns, on the rows where both are non-null;
     null for fewer than two such rows or a column constant over them.
 
-    A first aggregate gives each column's mean. Every task then turns its Arrow batches
-    into shifted co-moment sums for all pairs at once (one matrix product per batch)
-    and emits one row per pair; a ``groupBy`` on the pair adds the partial sums of all
-    tasks. Shifting by the mean keeps the sums free of cancellation.
+    One pass over the data: every task turns its Arrow batches into centred co-moments
+    for all pairs at once (matrix products on values shifted by the batch's means,
+    batches merged with the parallel update of Chan et al.) and emits one row per pair.
+    Spark then merges the tasks' partial moments exactly: a ``groupBy`` on the pair gives
+    the pooled means, and a second one over the partials joined to them adds each task's
+    moments plus its offset from the pooled mean.
     """
     import numpy as np
     import pandas as pd
 
     cols = list(cols)
     k = len(cols)
-    means = df.agg(*[F.avg(F.col(c).cast("double")).alias(f"_m{i}") for i, c in enumerate(cols)]).first()
-    shift = np.array([0.0 if means[i] is None else float(means[i]) for i in range(k)])
     values = df.select(*[F.col(c).cast("double").alias(f"_x{i}") for i, c in enumerate(cols)])
     ii, jj = np.meshgrid(np.arange(k), np.arange(k), indexing="ij")
 
     def partial_moments(batches):
-        n = np.zeros((k, k))
-        s = np.zeros((k, k))
-        q = np.zeros((k, k))
-        p = np.zeros((k, k))
-        lo = np.full((k, k), np.inf)
-        hi = np.full((k, k), -np.inf)
-        seen = False
+        shape = (k, k)
+        n, ma, mb = np.zeros(shape), np.zeros(shape), np.zeros(shape)
+        m2a, m2b, cab = np.zeros(shape), np.zeros(shape), np.zeros(shape)
+        lo, hi = np.full(shape, np.inf), np.full(shape, -np.inf)
         for batch in batches:
             if batch.empty:
                 continue
-            seen = True
-            x = batch.to_numpy(dtype=float, na_value=np.nan) - shift
+            x = batch.to_numpy(dtype=float, na_value=np.nan)
             present = ~np.isnan(x)
-            z = np.where(present, x, 0.0)
             m = present.astype(float)
-            n += m.T @ m
-            s += z.T @ m
-            q += (z * z).T @ m
-            p += z.T @ z
+            counts = present.sum(axis=0)
+            shift = np.where(counts > 0, np.nansum(np.where(present, x, 0.0), axis=0) / np.maximum(counts, 1), 0.0)
+            y = np.where(present, x - shift, 0.0)
+            bn = m.T @ m
+            s = y.T @ m
+            q = (y * y).T @ m
+            p = y.T @ y
+            with np.errstate(divide="ignore", invalid="ignore"):
+                safe = np.where(bn > 0, bn, 1.0)
+                bma = s / safe
+                bmb = s.T / safe
+                bm2a = q - s * s / safe
+                bm2b = q.T - s.T * s.T / safe
+                bcab = p - s * s.T / safe
+            bma = bma + shift[:, None]
+            bmb = bmb + shift[None, :]
+            total = n + bn
+            w = np.where(total > 0, bn / np.where(total > 0, total, 1.0), 0.0)
+            da, db = bma - ma, bmb - mb
+            cross = n * w
+            ma = np.where(bn > 0, ma + da * w, ma)
+            mb = np.where(bn > 0, mb + db * w, mb)
+            m2a = np.where(bn > 0, m2a + bm2a + da * da * cross, m2a)
+            m2b = np.where(bn > 0, m2b + bm2b + db * db * cross, m2b)
+            cab = np.where(bn > 0, cab + bcab + da * db * cross, cab)
+            n = total
             for b in range(k):
                 rows = present[:, b]
                 if rows.any():
-                    sub = np.where(present[rows], x[rows], np.nan)
-                    with np.errstate(all="ignore"):
-                        lo[:, b] = np.fmin(lo[:, b], np.nanmin(np.where(np.isnan(sub), np.inf, sub), axis=0))
-                        hi[:, b] = np.fmax(hi[:, b], np.nanmax(np.where(np.isnan(sub), -np.inf, sub), axis=0))
-        if seen:
+                    sub = x[rows]
+                    lo[:, b] = np.fmin(lo[:, b], np.min(np.where(np.isnan(sub), np.inf, sub), axis=0))
+                    hi[:, b] = np.fmax(hi[:, b], np.max(np.where(np.isnan(sub), -np.inf, sub), axis=0))
+        if n.any():
             yield pd.DataFrame(
                 {
-                    "i": ii.ravel(), "j": jj.ravel(), "n": n.ravel(), "s": s.ravel(), "q": q.ravel(),
-                    "p": p.ravel(), "lo": lo.ravel(), "hi": hi.ravel(),
+                    "i": ii.ravel(), "j": jj.ravel(), "n": n.ravel(), "ma": ma.ravel(), "mb": mb.ravel(),
+                    "m2a": m2a.ravel(), "m2b": m2b.ravel(), "cab": cab.ravel(), "lo": lo.ravel(), "hi": hi.ravel(),
                 }
-            )
-
-    schema = "i long, j long, n double, s double, q double, p double, lo double, hi double"
-    sums = (
-        values.mapInPandas(partial_moments, schema)
+            ).query("n > 0")
+
+    schema = "i long, j long, n double, ma double, mb double, m2a double, m2b double, cab double, lo double, hi double"
+    partials = values.mapInPandas(partial_moments, schema)
+    pooled = partials.groupBy("i", "j").agg(
+        F.sum("n").alias("_n"),
+        (F.sum(F.col("n") * F.col("ma")) / F.sum("n")).alias("_ma"),
+        (F.sum(F.col("n") * F.col("mb")) / F.sum("n")).alias("_mb"),
+    )
+    da = F.col("ma") - F.col("_ma")
+    db = F.col("mb") - F.col("_mb")
+    merged = (
+        partials.join(pooled, ["i", "j"])
         .groupBy("i", "j")
-        .agg(*[F.sum(c).alias(c) for c in ("n", "s", "q", "p")], F.min("lo").alias("lo"), F.max("hi").alias("hi"))
-    )
-    a = sums.alias("a")
-    b = sums.select(*[F.col(c).alias(f"t_{c}") for c in sums.columns]).alias("b")
-    paired = a.join(b, (F.col("a.i") == F.col("b.t_j")) & (F.col("a.j") == F.col("b.t_i")))
-    n = F.col("a.n")
-    sxx = F.col("a.q") - F.col("a.s") * F.col("a.s") / n
-    syy = F.col("b.t_q") - F.col("b.t_s") * F.col("b.t_s") / n
-    sxy = F.col("a.p") - F.col("a.s") * F.col("b.t_s") / n
-    varies = (F.col("a.hi") > F.col("a.lo")) & (F.col("b.t_hi") > F.col("b.t_lo"))
-    valid = (n >= 2) & varies & (sxx > 0) & (syy > 0)
-    r = F.when(F.col("a.i") == F.col("a.j"), F.lit(1.0)).otherwise(
-        F.least(F.greatest(sxy / F.sqrt(sxx * syy), F.lit(-1.0)), F.lit(1.0))
+        .agg(
+            F.max("_n").alias("n"),
+            F.sum(F.col("m2a") + F.col("n") * da * da).alias("sxx"),
+            F.sum(F.col("m2b") + F.col("n") * db * db).alias("syy"),
+            F.sum(F.col("cab") + F.col("n") * da * db).alias("sxy"),
+            F.min("lo").alias("lo"),
+            F.max("hi").alias("hi"),
+        )
+    )
+    full = df.sparkSession.range(k * k).select(
+        (F.col("id") / k).cast("long").alias("i"), (F.col("id") % k).alias("j")
+    )
+    both = full.join(merged, ["i", "j"], "left")
+    a_varies = F.col("hi") > F.col("lo")
+    # The pair's own range covers column a only; column b varies over the same rows when
+    # its transposed entry does, so look that up from the pair (j, i).
+    t = both.select(
+        F.col("i").alias("_ti"), F.col("j").alias("_tj"), F.col("lo").alias("_tlo"), F.col("hi").alias("_thi")
+    )
+    paired = both.join(t, (F.col("i") == F.col("_tj")) & (F.col("j") == F.col("_ti")), "left")
+    valid = (F.col("n") >= 2) & a_varies & (F.col("_thi") > F.col("_tlo")) & (F.col("sxx") > 0) & (F.col("syy") > 0)
+    r = F.when(F.col("i") == F.col("j"), F.lit(1.0)).otherwise(
+        F.least(F.greatest(F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")), F.lit(-1.0)), F.lit(1.0))
     )
     names = F.array(*[F.lit(c) for c in cols])
     return paired.select(
-        F.element_at(names, F.col("a.i").cast("int") + 1).alias("col_a"),
-        F.element_at(names, F.col("a.j").cast("int") + 1).alias("col_b"),
+        F.element_at(names, F.col("i").cast("int") + 1).alias("col_a"),
+        F.element_at(names, F.col("j").cast("int") + 1).alias("col_b"),
         F.when(valid, r).alias("r"),
     )
