@@ -199,6 +199,22 @@ def misscaled_plan_candidates(orders: DataFrame, plan: DataFrame, factor: float
     )
 
 
+def date_anomalies(orders: DataFrame, plan: DataFrame, payments: DataFrame, as_of: dt.datetime = SNAPSHOT) -> DataFrame:
+    """Counts of rows whose times contradict the loan story: applications after the
+    disbursement, payments and due dates after the snapshot. One row per check, with the
+    table's row count, in one aggregate pass per table."""
+    parts = [
+        orders.agg(F.count_if(F.col("created_at") > F.col("put_at")).alias("n"), F.count(F.lit(1)).alias("n_rows"))
+        .select(F.lit("loan_orders").alias("table"), F.lit("created_after_put").alias("check"), "n", "n_rows"),
+        payments.agg(F.count_if(F.col("paid_at") > F.lit(as_of)).alias("n"), F.count(F.lit(1)).alias("n_rows"))
+        .select(F.lit("loan_payments").alias("table"), F.lit("paid_after_snapshot").alias("check"), "n", "n_rows"),
+        plan.agg(F.count_if(F.col("plan_at") > F.lit(as_of)).alias("n"), F.count(F.lit(1)).alias("n_rows"))
+        .select(F.lit("loan_plan").alias("table"), F.lit("due_after_snapshot").alias("check"), "n", "n_rows"),
+    ]
+    out = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return out.select("table", "check", F.col("n").cast("bigint").alias("n"), "n_rows")
+
+
 # ---------------------------------------------------------------- the core job
 
 
@@ -494,6 +510,11 @@ def loan_history_job(spark: SparkSession, folder: str, order_id: int = 399999034
     return loan_history(t["loan_orders"], t["loan_plan"], t["loan_payments"], order_id)
 
 
+def date_anomalies_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_loans(spark, folder)
+    return date_anomalies(t["loan_orders"], t["loan_plan"], t["loan_payments"])
+
+
 def orphan_payments_job(spark: SparkSession, folder: str) -> DataFrame:
     t = load_loans(spark, folder)
     return orphan_payments(t["loan_orders"], t["loan_payments"])

@@ -220,3 +220,13 @@ SELECT l.order_id, CAST(o.issued_sum AS DECIMAL(18,2)) AS issued_sum, l.max_plan
 FROM largest l JOIN loan_orders o ON o.order_id = l.order_id
 WHERE CAST(o.issued_sum AS DECIMAL(18,2)) > 0
   AND CAST(l.max_plan_total AS DOUBLE) / CAST(CAST(o.issued_sum AS DECIMAL(18,2)) AS DOUBLE) > 10"""
+
+DATE_ANOMALIES_SQL = """
+SELECT 'loan_orders' AS "table", 'created_after_put' AS "check", count(*) FILTER (WHERE created_at > put_at) AS n,
+       count(*) AS n_rows FROM loan_orders
+UNION ALL
+SELECT 'loan_payments', 'paid_after_snapshot', count(*) FILTER (WHERE paid_at > TIMESTAMP '2022-12-08 00:00:00'),
+       count(*) FROM loan_payments
+UNION ALL
+SELECT 'loan_plan', 'due_after_snapshot', count(*) FILTER (WHERE plan_at > TIMESTAMP '2022-12-08 00:00:00'),
+       count(*) FROM loan_plan"""

@@ -178,6 +178,35 @@ def adjacent_duplicates(sheet: DataFrame) -> DataFrame:
     )
 
 
+def label_variants(deals: DataFrame) -> DataFrame:
+    """Spellings of the status, deal-type and document words that differ from the
+    canonical word only in case or surrounding white space, with their row counts.
+
+    The (column, value) cells are counted in one pass; the canonical words are a fixed
+    list of six, compared after trimming and lower-casing.
+    """
+    canonical = {"status": (PAID, OVERDUE, INTERNAL), "new_current": (NEW, EXISTING), "document": (ORIGINAL,)}
+    cells = F.explode(
+        F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in canonical])
+    )
+    counts = (
+        deals.select(cells.alias("_c"))
+        .select("_c.column_name", "_c.value")
+        .where(F.col("value").isNotNull())
+        .groupBy("column_name", "value")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    words = deals.sparkSession.createDataFrame(
+        [(c, w, w.lower()) for c, ws in canonical.items() for w in ws], "column_name string, canonical string, _key string"
+    )
+    folded = counts.withColumn("_key", F.lower(F.trim(F.col("value"))))
+    return (
+        folded.join(F.broadcast(words), ["column_name", "_key"])
+        .where(F.col("value") != F.col("canonical"))
+        .select("column_name", "value", "canonical", "n")
+    )
+
+
 def status_distinct(deals: DataFrame) -> DataFrame:
     """Each distinct status with its first (source, row_no) and its number of rows."""
     return quality.distinct_values(deals, "status", list(_POSITION))
@@ -365,6 +394,10 @@ def adjacent_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
     return adjacent_duplicates(load_sheet(spark, folder))
 
 
+def label_variants_job(spark: SparkSession, folder: str) -> DataFrame:
+    return label_variants(_deals(spark, folder))
+
+
 def status_distinct_job(spark: SparkSession, folder: str) -> DataFrame:
     return status_distinct(_deals(spark, folder))
 

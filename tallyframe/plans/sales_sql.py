@@ -189,3 +189,19 @@ WHERE d.client_id IS NOT DISTINCT FROM p.client_id AND d.sum IS NOT DISTINCT FRO
   AND d.new_current IS NOT DISTINCT FROM p.new_current AND d.document IS NOT DISTINCT FROM p.document
   AND d.receiving_date IS NOT DISTINCT FROM p.receiving_date AND d.unnamed_9 IS NOT DISTINCT FROM p.unnamed_9
   AND d.unnamed_10 IS NOT DISTINCT FROM p.unnamed_10"""
+
+LABEL_VARIANTS_SQL = _with_deals("""
+, words AS (
+    SELECT * FROM (VALUES ('status', 'ОПЛАЧЕНО'), ('status', 'ПРОСРОЧЕНО'), ('status', 'ВНУТРЕННИЙ'),
+                          ('new_current', 'новая'), ('new_current', 'текущая'), ('document', 'оригинал'))
+        t(column_name, canonical)
+)
+, cells AS (
+    SELECT 'status' AS column_name, status AS value FROM deals WHERE status IS NOT NULL
+    UNION ALL SELECT 'new_current', new_current FROM deals WHERE new_current IS NOT NULL
+    UNION ALL SELECT 'document', document FROM deals WHERE document IS NOT NULL
+)
+, counts AS (SELECT column_name, value, count(*) AS n FROM cells GROUP BY ALL)
+SELECT c.column_name, c.value, w.canonical, c.n
+FROM counts c JOIN words w ON w.column_name = c.column_name AND lower(trim(c.value)) = lower(w.canonical)
+WHERE c.value <> w.canonical""")

@@ -29,6 +29,7 @@ ORACLE_PAIRS = [
     (sales.bonus_carryover_job, q.BONUS_CARRYOVER_SQL),
     (sales.bonus_carryover_full_rules_job, q.BONUS_CARRYOVER_FULL_RULES_SQL),
     (sales.adjacent_duplicates_job, q.ADJACENT_DUPLICATES_SQL),
+    (sales.label_variants_job, q.LABEL_VARIANTS_SQL),
 ]
 
 
