@@ -146,6 +146,31 @@ def running_total(
     )
 
 
+def max_before(df: DataFrame, value: str, position: str, name: str = "max_before", block_size: int = DEFAULT_BLOCK) -> DataFrame:
+    """The largest ``value`` over all rows at a smaller ``position`` (null for the first).
+
+    Positions are cut into blocks; a window gives the running maximum inside each block,
+    and a window over the small table of block maxima (one row per block) gives the
+    maximum of all earlier blocks.
+    """
+    keyed = df.withColumn("_blk", F.floor(F.col(position) / F.lit(block_size)))
+    local = keyed.withColumn(
+        "_local",
+        F.max(value).over(Window.partitionBy("_blk").orderBy(position).rowsBetween(Window.unboundedPreceding, -1)),
+    )
+    blocks = (
+        keyed.groupBy("_blk")
+        .agg(F.max(value).alias("_bmax"))
+        .withColumn("_carry", F.max("_bmax").over(Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)))
+        .select("_blk", "_carry")
+    )
+    return (
+        local.join(blocks, "_blk", "left")
+        .withColumn(name, F.greatest(F.col("_local"), F.col("_carry")))
+        .drop("_blk", "_local", "_carry")
+    )
+
+
 def fill_sections(
     df: DataFrame,
     is_header: Column,

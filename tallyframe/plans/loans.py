@@ -22,7 +22,8 @@ from tallyframe.functions.scalars import MONEY, MONEY_TOTAL, money, to_minor_uni
 from tallyframe.operators import quality
 from tallyframe.operators.joins import cumulative_asof_join
 from tallyframe.operators.stats import exact_quantiles, fill_integer_range, fixed_bins
-from tallyframe.operators.windows import rolling_mean
+from tallyframe.operators.windows import max_before, rolling_mean
+from tallyframe.sources.files import with_row_number
 from tallyframe.sources.tables import read_table, scan_catalog, write_table, write_new_table
 from tallyframe.session import new_output_path, shared_dir
 
@@ -215,6 +216,25 @@ def date_anomalies(orders: DataFrame, plan: DataFrame, payments: DataFrame, as_o
     return out.select("table", "check", F.col("n").cast("bigint").alias("n"), "n_rows")
 
 
+def payment_arrival_order(payments: DataFrame) -> DataFrame:
+    """How far payments arrive out of time order in the file: rows whose ``paid_at`` is
+    earlier than that of a row read before them, and the largest such delay in hours.
+
+    Order is the order the scan reads rows, which is file order within each file; the
+    running maximum is blocked (:func:`tallyframe.operators.windows.max_before`), so no
+    single task sees the whole table.
+    """
+    ordered = with_row_number(payments.select("paid_at"), "_pos")
+    marked = max_before(ordered, "paid_at", "_pos", name="_seen")
+    late = F.col("paid_at") < F.col("_seen")
+    delay = F.timestamp_diff("MICROSECOND", F.col("paid_at"), F.col("_seen")) / F.lit(3.6e9)
+    return marked.agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(late).cast("bigint").alias("n_late"),
+        F.max(F.when(late, delay)).cast("double").alias("max_delay_hours"),
+    )
+
+
 # ---------------------------------------------------------------- the core job
 
 
@@ -515,6 +535,10 @@ def date_anomalies_job(spark: SparkSession, folder: str) -> DataFrame:
     return date_anomalies(t["loan_orders"], t["loan_plan"], t["loan_payments"])
 
 
+def payment_arrival_order_job(spark: SparkSession, folder: str) -> DataFrame:
+    return payment_arrival_order(load_loans(spark, folder)["loan_payments"])
+
+
 def orphan_payments_job(spark: SparkSession, folder: str) -> DataFrame:
     t = load_loans(spark, folder)
     return orphan_payments(t["loan_orders"], t["loan_payments"])

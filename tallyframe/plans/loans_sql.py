@@ -230,3 +230,13 @@ SELECT 'loan_payments', 'paid_after_snapshot', count(*) FILTER (WHERE paid_at >
 UNION ALL
 SELECT 'loan_plan', 'due_after_snapshot', count(*) FILTER (WHERE plan_at > TIMESTAMP '2022-12-08 00:00:00'),
        count(*) FROM loan_plan"""
+
+PAYMENT_ARRIVAL_ORDER_SQL = """
+WITH ordered AS (SELECT paid_at, row_number() OVER () AS pos FROM loan_payments),
+seen AS (
+    SELECT paid_at, max(paid_at) OVER (ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev
+    FROM ordered
+)
+SELECT count(*) AS n_rows, count(*) FILTER (WHERE paid_at < prev) AS n_late,
+       max(CASE WHEN paid_at < prev THEN epoch(prev) - epoch(paid_at) END) / 3600.0 AS max_delay_hours
+FROM seen"""

@@ -35,6 +35,7 @@ ORACLE_PAIRS = [
     (loans.loan_history_job, q.LOAN_HISTORY_SQL),
     (loans.orphan_payments_job, q.ORPHAN_PAYMENTS_SQL),
     (loans.date_anomalies_job, q.DATE_ANOMALIES_SQL),
+    (loans.payment_arrival_order_job, q.PAYMENT_ARRIVAL_ORDER_SQL),
     (loans.misscaled_plan_candidates_job, q.MISSCALED_PLAN_CANDIDATES_SQL),
 ]
 

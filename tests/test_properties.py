@@ -142,3 +142,17 @@ def test_overdue_matches_brute_force(spark, book, strict):
     out = loans.overdue_instalments(orders, plan_df, pay_df, include_unpaid=strict, as_of=as_of).collect()
     got = sorted((r["order_id"], r["plan_at"], r["sum_diff"], r["n_payment"], r["is_closed"]) for r in out)
     assert got == _brute_force_overdue(plan, payments, closed, strict, as_of)
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.integers(0, 50)), max_size=40), st.integers(1, 6))
+def test_max_before_matches_brute_force(spark, values, block):
+    from tallyframe.operators.windows import max_before
+
+    df = spark.createDataFrame(list(enumerate(values)), "p long, v long")
+    got = {r["p"]: r["m"] for r in max_before(df, "v", "p", name="m", block_size=block).collect()}
+    want = {}
+    for i in range(len(values)):
+        earlier = [v for v in values[:i] if v is not None]
+        want[i] = max(earlier) if earlier else None
+    assert got == want
