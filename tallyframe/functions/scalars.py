@@ -102,8 +102,11 @@ def date_parts(c, prefix: str = "") -> dict:
     }
 
 
-def same_month(a, b) -> Column:
-    """Whether two dates fall in the same calendar year and month; false when either is null."""
+def same_month(a, b, ignore_year: bool = False) -> Column:
+    """Whether two dates fall in the same calendar year and month (with ``ignore_year``,
+    the same month number in any year); false when either is null."""
+    if ignore_year:
+        return F.coalesce(F.month(_col(a)) == F.month(_col(b)), F.lit(False))
     return F.coalesce(F.trunc(_col(a), "month") == F.trunc(_col(b), "month"), F.lit(False))
 
 

@@ -37,6 +37,7 @@ def cumulative_asof_join(
     total_name: str = "total_to_date",
     count_name: str = "n_to_date",
     count_col: str | None = None,
+    keep_unmatched: bool = False,
 ) -> DataFrame:
     """For every checkpoint row, the sum and count of its key's events dated on or before
     the checkpoint's calendar day.
@@ -49,7 +50,8 @@ def cumulative_asof_join(
     every checkpoint. One shuffle on the key feeds that window, and a key holds at most
     one row per day plus its checkpoints there. The result stays hash-partitioned on
     ``key``, so later aggregates and windows on the key need no further shuffle.
-    Checkpoints with no event get 0 and a count of 0. When the events are already
+    Checkpoints with no event on or before them are dropped, or with ``keep_unmatched``
+    kept with 0 and a count of 0. When the events are already
     partial sums, ``count_col`` names the column holding how many events each row stands for.
     """
     daily = (
@@ -69,7 +71,7 @@ def cumulative_asof_join(
         .orderBy("_day", "_kind")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    return (
+    out = (
         stacked.withColumns(
             {
                 total_name: F.coalesce(F.sum("_v").over(running), F.lit(0).cast(value_type)),
@@ -79,3 +81,4 @@ def cumulative_asof_join(
         .where(F.col("_kind") == 1)
         .drop("_day", "_kind", "_v", "_n")
     )
+    return out if keep_unmatched else out.where(F.col(count_name) > 0)

@@ -275,6 +275,7 @@ def paid_to_date(plan: DataFrame, payments: DataFrame, count_col: str | None = N
         total_name="paid_to_date",
         count_name="n_paid",
         count_col=count_col,
+        keep_unmatched=True,
     )
     return joined.groupBy("order_id", "plan_at").agg(
         F.max("plan_sum_total").alias("plan_sum_total"),

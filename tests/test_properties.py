@@ -36,13 +36,15 @@ def test_cumulative_asof_join_matches_brute_force(spark, events, checkpoints):
         [(i, k, BASE + dt.timedelta(days=d)) for i, (k, d) in enumerate(checkpoints)],
         "id int, k bigint, at timestamp_ntz",
     )
-    out = cumulative_asof_join(ck, ev, "k", "at", "t", "v", "total", "n").collect()
+    out = cumulative_asof_join(ck, ev, "k", "at", "t", "v", "total", "n", keep_unmatched=True).collect()
     got = {r["id"]: (r["total"], r["n"]) for r in out}
+    matched = {r["id"] for r in cumulative_asof_join(ck, ev, "k", "at", "t", "v", "total", "n").collect()}
     want = {}
     for i, (k, d) in enumerate(checkpoints):
         hits = [v for kk, dd, _, v in events if kk == k and dd <= d and v is not None]
         want[i] = (Decimal(sum(hits)), len(hits))
     assert got == want
+    assert matched == {i for i, (_, n) in want.items() if n > 0}
 
 
 rows_strategy = st.lists(st.tuples(st.integers(0, 1), st.booleans(), st.one_of(st.none(), st.integers(1, 9))), max_size=30)
