@@ -53,10 +53,14 @@ def with_row_number(df: DataFrame, name: str = "row_no", order_by=None) -> DataF
 
     Each row gets the id of its partition and its index inside it; a small table of
     per-partition counts (one row per partition) gives every partition its starting
-    offset. The only shuffle is the sort, when ``order_by`` is given.
+    offset. The only shuffle is the sort, when ``order_by`` is given: a range
+    repartition with an explicit partition count (``spark.sql.shuffle.partitions``),
+    which AQE leaves as it is, so both uses of the partition ids see the same partitions.
     """
     if order_by is not None:
-        df = df.orderBy(*(order_by if isinstance(order_by, (list, tuple)) else [order_by]))
+        order = list(order_by) if isinstance(order_by, (list, tuple)) else [order_by]
+        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        df = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     tagged = df.withColumn("_id", F.monotonically_increasing_id()).withColumns(
         {"_part": F.shiftright(F.col("_id"), 33), "_idx": F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))}
     )

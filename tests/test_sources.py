@@ -120,3 +120,14 @@ def test_row_number_is_dense_in_read_order(spark):
     assert all(r["pos"] == r["id"] for r in out)
     ordered = with_row_number(df.repartition(5), "pos", order_by=F.desc("v")).collect()
     assert all(r["pos"] == 999 - r["id"] for r in ordered)
+
+
+def test_row_number_after_a_sort_is_dense_on_many_partitions(spark):
+    import random
+
+    values = list(range(100_000))
+    random.Random(7).shuffle(values)
+    df = spark.createDataFrame([(v,) for v in values], "v long").repartition(13)
+    out = with_row_number(df, "pos", order_by=F.col("v")).collect()
+    assert all(r["pos"] == r["v"] for r in out)
+    assert len(out) == 100_000
