@@ -407,9 +407,10 @@ def correlation_matrix(df: DataFrame, cols) -> DataFrame:
     One pass over the data: every task turns its Arrow batches into centred co-moments
     for all pairs at once (matrix products on values shifted by the batch's means,
     batches merged with the parallel update of Chan et al.) and emits one row per pair.
-    Spark then merges the tasks' partial moments exactly: a ``groupBy`` on the pair gives
-    the pooled means, and a second one over the partials joined to them adds each task's
-    moments plus its offset from the pooled mean.
+    Spark then merges the tasks' partial moments exactly, adding each task's moments plus
+    its offset from the pooled mean. The partial table is read once: the
+    pooled means come from a window on the pair and the sums from an aggregate on the
+    same partitioning.
     """
     import numpy as np
     import pandas as pd
@@ -466,43 +467,38 @@ def correlation_matrix(df: DataFrame, cols) -> DataFrame:
             yield pd.DataFrame(
                 {
                     "i": ii.ravel(), "j": jj.ravel(), "n": n.ravel(), "ma": ma.ravel(), "mb": mb.ravel(),
-                    "m2a": m2a.ravel(), "m2b": m2b.ravel(), "cab": cab.ravel(), "lo": lo.ravel(), "hi": hi.ravel(),
+                    "m2a": m2a.ravel(), "m2b": m2b.ravel(), "cab": cab.ravel(),
+                    "lo_a": lo.ravel(), "hi_a": hi.ravel(), "lo_b": lo.T.ravel(), "hi_b": hi.T.ravel(),
                 }
             ).query("n > 0")
 
-    schema = "i long, j long, n double, ma double, mb double, m2a double, m2b double, cab double, lo double, hi double"
+    schema = (
+        "i long, j long, n double, ma double, mb double, m2a double, m2b double, cab double, "
+        "lo_a double, hi_a double, lo_b double, hi_b double"
+    )
     partials = values.mapInPandas(partial_moments, schema)
-    pooled = partials.groupBy("i", "j").agg(
-        F.sum("n").alias("_n"),
-        (F.sum(F.col("n") * F.col("ma")) / F.sum("n")).alias("_ma"),
-        (F.sum(F.col("n") * F.col("mb")) / F.sum("n")).alias("_mb"),
+    pair = Window.partitionBy("i", "j")
+    pooled = partials.withColumns(
+        {
+            "_ma": F.sum(F.col("n") * F.col("ma")).over(pair) / F.sum("n").over(pair),
+            "_mb": F.sum(F.col("n") * F.col("mb")).over(pair) / F.sum("n").over(pair),
+        }
     )
     da = F.col("ma") - F.col("_ma")
     db = F.col("mb") - F.col("_mb")
-    merged = (
-        partials.join(pooled, ["i", "j"])
-        .groupBy("i", "j")
-        .agg(
-            F.max("_n").alias("n"),
-            F.sum(F.col("m2a") + F.col("n") * da * da).alias("sxx"),
-            F.sum(F.col("m2b") + F.col("n") * db * db).alias("syy"),
-            F.sum(F.col("cab") + F.col("n") * da * db).alias("sxy"),
-            F.min("lo").alias("lo"),
-            F.max("hi").alias("hi"),
-        )
+    merged = pooled.groupBy("i", "j").agg(
+        F.sum("n").alias("n"),
+        F.sum(F.col("m2a") + F.col("n") * da * da).alias("sxx"),
+        F.sum(F.col("m2b") + F.col("n") * db * db).alias("syy"),
+        F.sum(F.col("cab") + F.col("n") * da * db).alias("sxy"),
+        (F.max("hi_a") > F.min("lo_a")).alias("_a_varies"),
+        (F.max("hi_b") > F.min("lo_b")).alias("_b_varies"),
     )
     full = df.sparkSession.range(k * k).select(
         (F.col("id") / k).cast("long").alias("i"), (F.col("id") % k).alias("j")
     )
-    both = full.join(merged, ["i", "j"], "left")
-    a_varies = F.col("hi") > F.col("lo")
-    # The pair's own range covers column a only; column b varies over the same rows when
-    # its transposed entry does, so look that up from the pair (j, i).
-    t = both.select(
-        F.col("i").alias("_ti"), F.col("j").alias("_tj"), F.col("lo").alias("_tlo"), F.col("hi").alias("_thi")
-    )
-    paired = both.join(t, (F.col("i") == F.col("_tj")) & (F.col("j") == F.col("_ti")), "left")
-    valid = (F.col("n") >= 2) & a_varies & (F.col("_thi") > F.col("_tlo")) & (F.col("sxx") > 0) & (F.col("syy") > 0)
+    paired = full.join(merged, ["i", "j"], "left")
+    valid = (F.col("n") >= 2) & F.col("_a_varies") & F.col("_b_varies") & (F.col("sxx") > 0) & (F.col("syy") > 0)
     r = F.when(F.col("i") == F.col("j"), F.lit(1.0)).otherwise(
         F.least(F.greatest(F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")), F.lit(-1.0)), F.lit(1.0))
     )
