@@ -109,23 +109,30 @@ def word_frequencies(df: DataFrame, col: str, block_list=(), top: int = 200) ->
     """Word counts of a text column for a word cloud.
 
     Words come from :func:`clean_words`. A word ending in ``s`` (not ``ss``) whose form
-    without the ``s`` also occurs is counted under that form: the vocabulary is joined
-    to itself on the stem, which costs one pass over distinct words, not over text.
+    without the ``s`` also occurs is counted under that form. The text is read once: the
+    word counts (one row per distinct word) are grouped again by the singular key (the
+    word without its final ``s`` for plural candidates, else the word itself); a group
+    holding the key word itself folds its plural into it, otherwise the plural keeps its
+    own spelling.
     """
     words = df.select(F.explode(clean_words(col, block_list)).alias("word"))
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    plural = (F.col("word").endswith("s")) & ~(F.col("word").endswith("ss"))
-    candidates = counts.where(plural).select(
-        "word", F.expr("substring(word, 1, length(word) - 1)").alias("stem")
-    )
-    folded = candidates.join(counts.select(F.col("word").alias("stem")), "stem", "left_semi")
-    merged = (
-        counts.join(folded, "word", "left")
-        .select(F.coalesce("stem", "word").alias("word"), "n")
-        .groupBy("word")
-        .agg(F.sum("n").cast("bigint").alias("n"))
-    )
-    return merged.orderBy(F.desc("n"), F.asc("word")).limit(top)
+    plural = F.col("word").endswith("s") & ~F.col("word").endswith("ss")
+    key = F.when(plural, F.expr("substring(word, 1, length(word) - 1)")).otherwise(F.col("word"))
+    grouped = (
+        counts.withColumn("_key", key)
+        .groupBy("_key")
+        .agg(
+            F.sum(F.when(F.col("word") == F.col("_key"), F.col("n"))).alias("_own"),
+            F.sum(F.when(F.col("word") != F.col("_key"), F.col("n"))).alias("_plural"),
+        )
+    )
+    has_own = F.col("_own").isNotNull()
+    folded = grouped.select(
+        F.when(has_own, F.col("_key")).otherwise(F.concat(F.col("_key"), F.lit("s"))).alias("word"),
+        F.when(has_own, F.col("_own") + F.coalesce("_plural", F.lit(0))).otherwise(F.col("_plural")).cast("bigint").alias("n"),
+    )
+    return folded.orderBy(F.desc("n"), F.asc("word")).limit(top)
 
 
 def _log_likelihood(k: Column, n: Column, x: Column) -> Column:
