@@ -90,12 +90,19 @@ def catalog_load(spark: SparkSession, folder: str, out_path: str) -> DataFrame:
     """Loads the loan folder as a catalog keyed by file stem, types it, checks the order
     key and writes typed copies under ``out_path``; one row per table with its row and
     column counts."""
+    from concurrent.futures import ThreadPoolExecutor
+
     catalog = scan_catalog(spark, folder, names=LOAN_TABLES, schemas=RAW_SCHEMAS)
     require_unique_key(catalog["loan_orders"], "order_id", "loan_orders")
-    rows = []
-    for name in LOAN_TABLES:
+
+    def write_one(name: str):
         written = write_table(typed(name, catalog[name]), f"{out_path}/{name}")
-        rows.append((name, written.count(), len(written.columns)))
+        return name, written.count(), len(written.columns)
+
+    # The three writes are independent jobs; submitting them together lets small tables
+    # share the cluster instead of running one after another.
+    with ThreadPoolExecutor(max_workers=len(LOAN_TABLES)) as pool:
+        rows = list(pool.map(write_one, LOAN_TABLES))
     schema = "table string, n_rows bigint, n_columns int"
     return spark.createDataFrame(rows, schema)
 
