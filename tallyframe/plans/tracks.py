@@ -228,10 +228,18 @@ def _tracks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_tracks_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Writes the non-numeric audit and the clean song table; returns the clean table."""
+    """Writes the non-numeric audit and the clean song table; returns the clean table.
+
+    The two writes are independent jobs and are submitted together.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     raw = load_songs(spark, folder)
-    write_new_table(non_numeric_audit(raw), "track_non_numeric_audit")
-    return write_new_table(clean_tracks(raw), "tracks")
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        audit = pool.submit(write_new_table, non_numeric_audit(raw), "track_non_numeric_audit")
+        clean = pool.submit(write_new_table, clean_tracks(raw), "tracks")
+        audit.result()
+        return clean.result()
 
 
 def non_numeric_audit_job(spark: SparkSession, folder: str) -> DataFrame:
