@@ -131,3 +131,25 @@ def test_row_number_after_a_sort_is_dense_on_many_partitions(spark):
     out = with_row_number(df, "pos", order_by=F.col("v")).collect()
     assert all(r["pos"] == r["v"] for r in out)
     assert len(out) == 100_000
+
+
+def test_decode_workbook_reads_inline_strings_and_booleans():
+    path = os.path.join(_fresh(), "inline.xlsx")
+    ns = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+    rel_ns = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
+    sheet = (
+        f'<worksheet {ns}><sheetData>'
+        '<row r="1"><c r="A1" t="inlineStr"><is><t>name</t></is></c><c r="C1" t="inlineStr"><is><t>flag</t></is></c></row>'
+        '<row r="3"><c r="A3" t="inlineStr"><is><t>x</t></is></c><c r="C3" t="b"><v>1</v></c></row>'
+        '</sheetData></worksheet>'
+    )
+    with zipfile.ZipFile(path, "w") as z:
+        z.writestr("xl/workbook.xml", f'<workbook {ns} {rel_ns}><sheets><sheet name="S" sheetId="1" r:id="rId1"/></sheets></workbook>')
+        z.writestr(
+            "xl/_rels/workbook.xml.rels",
+            '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+            '<Relationship Id="rId1" Type="worksheet" Target="/xl/worksheets/sheet1.xml"/></Relationships>',
+        )
+        z.writestr("xl/worksheets/sheet1.xml", sheet)
+    rows = decode_workbook(open(path, "rb").read())
+    assert rows == [["name", None, "flag"], [None, None, None], ["x", None, "TRUE"]]
