@@ -55,3 +55,10 @@ def test_payment_dedup_shuffle_hashes_the_whole_row(spark, sf0001):
     assert "hashpartitioning(order_id#" in plan
     dedup = [line for line in plan.splitlines() if "hashpartitioning(order_id" in line and "paid_at" in line]
     assert dedup, plan
+
+
+def test_section_fill_windows_raw_rows_per_block(spark, sf0001):
+    plan = _plan(sales.clean_deals(sales.load_sheet(spark, sf0001)))
+    raw_row_windows = [line for line in plan.splitlines() if "Window [last(_h" in line]
+    assert raw_row_windows, plan
+    assert all("_blk" in line for line in raw_row_windows), raw_row_windows
