@@ -15,8 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyframe.llm.text import blocks, lists, signed, words
-from tallyframe.session import shared_dir
+from tallyframe.llm.text import blocks, lists, prepare, signed, words
 
 MAX_TERMS = 2_000_000
 
@@ -118,7 +117,7 @@ def contamination(documents: DataFrame, items: DataFrame, window: int = 13, shar
     The benchmark's vocabulary is broadcast in parts of at most MAX_TERMS words, each with a
     pass of its own over the documents.
     """
-    shared_dir(documents.sparkSession)
+    prepare(documents.sparkSession)
     terms = _terms(items, window).checkpoint()
     distinct = terms.groupBy("term").agg(F.min("size").alias("size"))
     parts = max(1, -(-distinct.count() // MAX_TERMS))

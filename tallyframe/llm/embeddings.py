@@ -16,8 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.llm.components import components
-from tallyframe.llm.text import lists, mix, signed
-from tallyframe.session import shared_dir
+from tallyframe.llm.text import lists, mix, prepare, signed
 
 
 class Lattice(NamedTuple):
@@ -119,7 +118,7 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.95, how: Lattice =
     zero or hold null or non-finite numbers link with nothing; nor do vectors of different
     lengths. ids need to be distinct; a null id links with nothing.
     """
-    shared_dir(vectors.sparkSession)
+    prepare(vectors.sparkSession)
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = F.col("vec_id").isNotNull() & F.coalesce(finite & F.exists("embedding", lambda x: x != 0), F.lit(False))
     given = vectors.select("vec_id", "embedding", F.xxhash64("embedding").alias("print"))

@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.llm.components import components
-from tallyframe.llm.text import blocks, lists, mix, shingles, signed, words
-from tallyframe.session import shared_dir
+from tallyframe.llm.text import blocks, lists, mix, prepare, shingles, signed, words
 
 
 def banding(threshold: float, recall: float = 0.995, noise: float = 0.3) -> tuple[int, int]:
@@ -100,7 +99,7 @@ def near_duplicates(documents: DataFrame, size: int = 5, threshold: float = 0.8,
 
     A pair is found with at least the chance ``recall``; what is found is exact.
     """
-    shared_dir(documents.sparkSession)
+    prepare(documents.sparkSession)
     known = signatures(documents, size, *banding(threshold, recall)).checkpoint()
     texts = known.where("n > 0 and doc_id is not null").groupBy("set_a", "set_b", "n").agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"), F.first("bands").alias("bands"))
     texts = texts.checkpoint()

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tallyframe.llm.text import Words, blocks, words
+from tallyframe.llm.text import Words, blocks, prepare, words
 
 PHRASES = {"mit": "under the mit license", "apache-2": "apache license version 2", "cc-by-nc": "cc by nc"}
 TEMPLATES = {
@@ -104,6 +104,7 @@ def find_licenses(documents: DataFrame, phrases: dict[str, str] = PHRASES, templ
     Both are ordered by start, then label. Case and punctuation don't count. Null texts have
     no words. Every row of ``documents`` gives one row.
     """
+    prepare(documents.sparkSession)
     fixed = {label: word_prints(text) for label, text in phrases.items()}
     automata = {label: compile_template(text) for label, text in templates.items()}
 

@@ -20,12 +20,12 @@ import pyarrow as pa
 import regex
 import sentencepiece
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructField, StructType
 
-from tallyframe.llm.text import blocks, lists
+from tallyframe.llm.text import blocks, lists, prepare
 
 SPACE = "▁"
-MOST_WORDS = 800_000
+MOST_WORDS = 500_000
 
 
 def _take(flat: np.ndarray, ends: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -92,7 +92,7 @@ class Pieces:
     def can_meet(self, left: str, right: str) -> bool:
         pair = (left, right)
         if pair not in self.meet:
-            if len(self.meet) > MOST_WORDS:
+            if len(self.meet) > MOST_WORDS // 2:
                 self.meet.clear()
             self.meet[pair] = self.merged(left + right) == [x for x in pair if x]
         return self.meet[pair]
@@ -152,6 +152,14 @@ class Pieces:
         return tokens, np.diff(total[ends])
 
 
+    def decode(self, tokens: np.ndarray, sizes: np.ndarray) -> list[bytes]:
+        """The UTF-8 text of each stretch of tokens; ids that are not of a piece or byte give nothing."""
+        tokens = np.where((tokens >= 0) & (tokens < len(self.table_ends) - 1), tokens, self.unknown)
+        data, lengths = _take(self.table, self.table_ends, tokens)
+        ends = np.concatenate([[0], np.cumsum(lengths)])[np.concatenate([[0], np.cumsum(sizes)])]
+        return [data[a:b].tobytes().removeprefix(b" ") for a, b in zip(ends, ends[1:])]
+
+
 _READY: dict[tuple[int, bool], Pieces] = {}
 
 
@@ -166,31 +174,32 @@ def _pieces(model: bytes, merges: bool) -> Pieces:
 
 def _model(spark, path: str):
     """The model file's content for all tasks; a model has a fixed size."""
+    prepare(spark)
     with open(path, "rb") as file:
         return spark.sparkContext.broadcast(file.read())
 
 
-def _with(documents: DataFrame, name: str, kind) -> tuple[DataFrame, StructType]:
-    kept = documents.drop(name)
-    return kept, StructType([*kept.schema.fields, StructField(name, kind)])
-
-
 def encode(documents: DataFrame, model: str, merges: bool = True) -> DataFrame:
-    """All columns of ``documents`` plus ``tokens``, the ids of the whole ``text``.
+    """``documents`` with ``tokens``, the ids of the whole text, and ``intact`` in place of ``text``.
 
     ``model`` is the path of a SentencePiece model on the driver that marks spaces, puts one
     before each text and has pieces for single bytes; ``merges`` tells whether it is a model
-    of merges (BPE) or of piece scores (unigram). Empty and null texts have no tokens. An
-    existing column ``tokens`` is replaced.
+    of merges (BPE) or of piece scores (unigram). ``intact`` tells whether the tokens decode
+    to the same text, which only a text with the space mark (U+2581) itself fails. Empty and
+    null texts have no tokens. Existing columns of these names are replaced.
     """
     sent = _model(documents.sparkSession, model)
-    kept, schema = _with(documents, "tokens", ArrayType(IntegerType()))
+    kept = documents.drop("tokens", "intact")
+    others = [f for f in kept.schema.fields if f.name != "text"]
+    schema = StructType([*others, StructField("tokens", ArrayType(IntegerType())), StructField("intact", BooleanType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = _pieces(sent.value, merges)
         for block in blocks(batches, 1 << 20):
             tokens, sizes = pieces.encode([x or "" for x in block.rows.column("text").to_pylist()])
-            yield pa.RecordBatch.from_arrays([*block.rows.columns, lists(tokens, sizes)], [*block.rows.schema.names, "tokens"])
+            back = pieces.decode(tokens, sizes)
+            intact = [back[i] == block.data[a:b].tobytes() for i, (a, b) in enumerate(zip(block.ends, block.ends[1:]))]
+            yield pa.RecordBatch.from_arrays([*(block.rows.column(f.name) for f in others), lists(tokens, sizes), pa.array(intact)], schema.names)
 
     return kept.mapInArrow(run, schema)
 
@@ -202,20 +211,15 @@ def decode(encoded: DataFrame, model: str, merges: bool = True) -> DataFrame:
     (U+2581) in the original text comes back as a space, as the model can't tell them apart.
     """
     sent = _model(encoded.sparkSession, model)
-    kept, schema = _with(encoded, "decoded", StringType())
+    kept = encoded.drop("decoded")
+    schema = StructType([*kept.schema.fields, StructField("decoded", StringType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = _pieces(sent.value, merges)
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                rows = batch.slice(at, 256)
-                column = rows.column("tokens")
-                texts = []
-                for one in column:
-                    tokens = np.zeros(0, np.int64) if one.values is None else one.values.to_numpy(zero_copy_only=False).astype(np.int64)
-                    tokens = tokens[(tokens >= 0) & (tokens < len(pieces.table_ends) - 1)]
-                    data = _take(pieces.table, pieces.table_ends, tokens)[0].tobytes()
-                    texts.append(None if one.values is None else data.removeprefix(b" ").decode(errors="replace"))
-                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(texts, pa.string())], [*rows.schema.names, "decoded"])
+            column = batch.column("tokens")
+            texts = pieces.decode(column.flatten().fill_null(-1).to_numpy(), np.asarray(column.value_lengths().fill_null(0)))
+            shown = [None if null else text.decode(errors="replace") for null, text in zip(column.is_null().to_pylist(), texts)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(shown, pa.string())], [*batch.schema.names, "decoded"])
 
     return kept.mapInArrow(run, schema)

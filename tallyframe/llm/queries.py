@@ -41,9 +41,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """The tokens of every document, and whether decoding them gives the text back."""
-    documents = read_table(spark, folder, "documents").select("doc_id", "text")
-    decoded = pieces.decode(pieces.encode(documents, token_model()), token_model())
-    return decoded.select("doc_id", F.size("tokens").alias("n_tokens"), "tokens", (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("intact"))
+    encoded = pieces.encode(read_table(spark, folder, "documents").select("doc_id", "text"), token_model())
+    return encoded.select("doc_id", F.size("tokens").alias("n_tokens"), "tokens", "intact")
 
 
 def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:

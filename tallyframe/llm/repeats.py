@@ -17,8 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.llm.text import Block, blocks, byte_codes, lists, signed, span_hashes
-from tallyframe.session import shared_dir
+from tallyframe.llm.text import Block, blocks, byte_codes, lists, prepare, signed, span_hashes
 
 GRAM = 32
 PART_BYTES = 32 << 20
@@ -222,7 +221,7 @@ def remove_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
     PART_BYTES of text. ``length`` is from GRAM to 200 bytes more than that.
     """
     spark = documents.sparkSession
-    shared_dir(spark)
+    prepare(spark)
     texts = documents.select("doc_id", "text")
     parts = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES
     parts = max(parts, int(spark.conf.get("spark.sql.shuffle.partitions")))

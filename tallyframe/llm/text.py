@@ -12,8 +12,12 @@ from typing import Iterable, Iterator, NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
+
+from tallyframe.session import shared_dir
 
 BLOCK_BYTES = 1 << 18
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _BYTES = np.arange(256)
 _LOWER = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES).astype(np.uint8)
@@ -22,6 +26,17 @@ _BASE = 0x9E3779B97F4A7C15
 _POWERS: dict[str, np.ndarray] = {}
 
 
+def prepare(spark: SparkSession) -> None:
+    """Readies a session for long texts: a shared checkpoint folder, and small batches for Python.
+
+    Spark fills a batch by rows, which for texts can take much of a worker's memory. A limit
+    in bytes that the session was started with stays.
+    """
+    shared_dir(spark)
+    if not spark.sparkContext.getConf().contains(BATCH_SETTING):
+        spark.conf.set(BATCH_SETTING, "4m")
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Spreads 64-bit values evenly (the finalizer of splitmix64)."""
     h = (h ^ (h >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from tallyframe.llm.text import Block, blocks, lists, mix, words
+from tallyframe.llm.text import Block, blocks, lists, mix, prepare, words
 
 
 class Ftrl(NamedTuple):
@@ -79,6 +79,7 @@ def fit(documents: DataFrame, labels: DataFrame, how: Ftrl = Ftrl()) -> dict[str
     Returns the indices and values of the weights that are not zero, the bias at index 2**bits.
     Without any usable row there are no weights, and every score is one half.
     """
+    prepare(documents.sparkSession)
     chosen = labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", "toxic").orderBy(F.xxhash64("doc_id", F.lit(how.seed)), "toxic").limit(how.sample)
     texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
@@ -111,6 +112,7 @@ def score(documents: DataFrame, model: dict[str, np.ndarray], how: Ftrl = Ftrl()
     Whole texts are scored, empty and null ones by the bias alone. An existing column of that
     name is replaced. The model has at most 2**bits weights, whatever the corpus.
     """
+    prepare(documents.sparkSession)
     kept = documents.drop("toxicity")
     sent = documents.sparkSession.sparkContext.broadcast(model)
     schema = StructType([*kept.schema.fields, StructField("toxicity", DoubleType())])
