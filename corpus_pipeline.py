@@ -42,7 +42,7 @@ def blank_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replaces each text by its tokens."""
-    return pieces.encode(docs, queries.token_model()).drop("text")
+    return pieces.encode(docs, queries.token_model()).drop("intact")
 
 
 STAGES = [
