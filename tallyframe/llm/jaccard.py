@@ -11,12 +11,14 @@ from typing import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.llm.components import components
 from tallyframe.llm.text import blocks, lists, mix, prepare, shingles, signed, words
 
+NEIGHBOURS = 4
+
 
 def banding(threshold: float, recall: float = 0.995, noise: float = 0.3) -> tuple[int, int]:
     """Numbers of bands and of rows in a band.
@@ -72,9 +74,18 @@ def _sets(documents: DataFrame, size: int) -> DataFrame:
 
 
 def links(documents: DataFrame, texts: DataFrame, size: int, threshold: float) -> DataFrame:
-    """``a, b, similarity`` of the pairs of ``texts`` (``id, n, bands``) that reach the threshold."""
+    """``a, b, similarity`` of pairs of ``texts`` (``id, n, bands``) that reach the threshold.
+
+    Of a group of texts with a common band, each is compared with the one of smallest id and
+    with NEIGHBOURS others. Every band deals the neighbours anew, so a large group is joined
+    by many paths, while the number of pairs grows only with the number of texts.
+    """
     band = texts.select("id", F.explode("bands").alias("band"))
-    pairs = band.alias("x").join(band.alias("y"), "band").where("x.id < y.id").select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct().checkpoint()
+    group = Window.partitionBy("band")
+    mixed = group.orderBy(F.xxhash64("id", "band"), "id").rowsBetween(-NEIGHBOURS, -1)
+    near = F.array_union(F.collect_list("id").over(mixed), F.array(F.min("id").over(group)))
+    pairs = band.select("id", near.alias("near")).where("near <> array(id)").select("id", F.explode("near").alias("other")).where("id <> other")
+    pairs = pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct().checkpoint()
     wanted = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "id")
     chosen = documents.select(F.col("doc_id").alias("id"), "text").join(wanted.hint("shuffle_hash"), "id", "left_semi")
     sets = _sets(chosen, size)
@@ -92,8 +103,9 @@ def near_duplicates(documents: DataFrame, size: int = 5, threshold: float = 0.8,
     """Per document: ``doc_id, class_id, n_links``.
 
     Two documents are linked if the Jaccard similarity of their sets of ``size``-word n-grams
-    is at least ``threshold``. ``n_links`` counts the other documents linked directly, copies
-    included; ``class_id`` is the smallest doc_id reachable over links. A text of fewer words,
+    is at least ``threshold``. ``class_id`` is the smallest doc_id reachable over links.
+    ``n_links`` counts the other documents linked directly, copies included; in a group of more
+    than NEIGHBOURS + 1 different texts it counts the links that were compared, not all pairs. A text of fewer words,
     but not none, is one n-gram. Texts without words, null ones among them, and documents
     without id link with nothing. Documents need distinct ids.
 
