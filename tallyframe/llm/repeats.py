@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.llm.text import Block, blocks, byte_codes, lists, prepare, signed, span_hashes
+from tallyframe.llm.text import Block, blocks, byte_codes, lists, mix, prepare, signed, span_hashes
 
 GRAM = 32
 PART_BYTES = 32 << 20
@@ -58,7 +58,7 @@ def suffixes(block: Block, length: int) -> Suffixes:
     first = np.flatnonzero(new)
     n = np.diff(np.append(first, len(whole)))
     at = whole[first]
-    return Suffixes(grams[anchor[first]], span_hashes(codes, at, at + n - 1 + length), row[first], at - block.ends[row[first]], n)
+    return Suffixes(mix(grams[anchor[first]]), span_hashes(codes, at, at + n - 1 + length), row[first], at - block.ends[row[first]], n)
 
 
 class Level(NamedTuple):
