@@ -7,6 +7,7 @@ whole-stage code generation and never in Python.
 from __future__ import annotations
 
 import datetime as _dt
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,8 +29,8 @@ FLOAT_LITERAL = (
     r"^\s*[+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|(?i:nan|inf|infinity))\s*$"
 )
 
-_DIGITS = r"^[0-9]+$"
-_TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_DIGITS = r"^[0-9]+\z"
+_TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def _col(c) -> Column:
@@ -71,7 +72,7 @@ def parse_timestamp(c) -> Column:
 def parse_month_label(c, names=RUSSIAN_MONTHS) -> Column:
     """A label ``<month name> <yyyy>`` as the first day of that month; other text is null."""
     text = _col(c)
-    pattern = "^(" + "|".join(names) + ") ([0-9]{4})$"
+    pattern = "^(" + "|".join(names) + ") ([0-9]{4})\\z"
     lookup = F.create_map(*[x for i, n in enumerate(names) for x in (F.lit(n), F.lit(i + 1))])
     month = F.try_element_at(lookup, F.regexp_extract(text, pattern, 1))
     year = F.regexp_extract(text, pattern, 2).try_cast("int")
@@ -124,7 +125,7 @@ def tiered_amount(c, threshold=10000, above=0.05, otherwise=0.03) -> Column:
 def split_list(c, sep: str = ",") -> Column:
     """Splits delimited text and strips white space from every item; empty items stay."""
     return F.transform(
-        F.split(_col(c), sep, -1),
+        F.split(_col(c), re.escape(sep), -1),
         lambda item: F.regexp_replace(item, r"^\s+|\s+$", ""),
     )
 

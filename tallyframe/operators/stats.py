@@ -172,7 +172,7 @@ def word_collocations(df: DataFrame, col: str, block_list=(), threshold: float =
     total = F.col("_total")
     p = F.col("c2") / total
     p1 = F.col("c12") / F.col("c1")
-    p2 = (F.col("c2") - F.col("c12")) / (total - F.col("c1"))
+    p2 = F.try_divide(F.col("c2") - F.col("c12"), total - F.col("c1"))
     k2, n2 = F.col("c2") - F.col("c12"), total - F.col("c1")
     g2 = 2 * (
         _log_likelihood(F.col("c12"), F.col("c1"), p1)
@@ -181,7 +181,7 @@ def word_collocations(df: DataFrame, col: str, block_list=(), threshold: float =
         - _log_likelihood(k2, n2, p)
     )
     return (
-        scored.withColumn("score", g2)
+        scored.withColumn("score", F.coalesce(g2, F.lit(0.0)))
         .where(F.col("score") > F.lit(threshold))
         .select(F.concat_ws(" ", "first", "second").alias("phrase"), "first", "second", F.col("n").cast("bigint").alias("n"), "score")
     )
@@ -390,9 +390,8 @@ def kde(df: DataFrame, cols, grid: int = 200, bins: int = 30) -> DataFrame:
         ),
     )
     distinct_values = long.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("_c"))
-    kernel = F.exp(-F.pow(F.col("x") - F.col("value"), 2) / (2 * F.col("_h") * F.col("_h"))) / (
-        F.col("_h") * F.lit(math.sqrt(2 * math.pi))
-    )
+    h = F.when(F.col("_h") > 0, F.col("_h"))
+    kernel = F.exp(-F.pow(F.col("x") - F.col("value"), 2) / (2 * h * h)) / (h * F.lit(math.sqrt(2 * math.pi)))
     width = (F.col("_hi") - F.col("_lo")) / F.lit(bins)
     return (
         distinct_values.join(F.broadcast(points), "feature")

@@ -150,8 +150,8 @@ def max_before(df: DataFrame, value: str, position: str, name: str = "max_before
     """The largest ``value`` over all rows at a smaller ``position`` (null for the first).
 
     Positions are cut into blocks; a window gives the running maximum inside each block,
-    and a window over the small table of block maxima (one row per block) gives the
-    maximum of all earlier blocks.
+    and the block maxima are treated the same way once more, so that the one window over a
+    whole table sees a row for every ``block_size`` blocks.
     """
     keyed = df.withColumn("_blk", F.floor(F.col(position) / F.lit(block_size)))
     local = keyed.withColumn(
@@ -161,8 +161,14 @@ def max_before(df: DataFrame, value: str, position: str, name: str = "max_before
     blocks = (
         keyed.groupBy("_blk")
         .agg(F.max(value).alias("_bmax"))
-        .withColumn("_carry", F.max("_bmax").over(Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)))
-        .select("_blk", "_carry")
+        .withColumn("_b2", F.floor(F.col("_blk") / F.lit(block_size)))
+    )
+    earlier = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
+    upper = blocks.groupBy("_b2").agg(F.max("_bmax").alias("_m2")).withColumn("_far", F.max("_m2").over(earlier(Window.orderBy("_b2")))).drop("_m2")
+    blocks = (
+        blocks.withColumn("_near", F.max("_bmax").over(earlier(Window.partitionBy("_b2").orderBy("_blk"))))
+        .join(upper, "_b2")
+        .select("_blk", F.greatest("_near", "_far").alias("_carry"))
     )
     return (
         local.join(blocks, "_blk", "left")

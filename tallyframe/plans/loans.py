@@ -223,15 +223,16 @@ def date_anomalies(orders: DataFrame, plan: DataFrame, payments: DataFrame, as_o
     return out.select("table", "check", F.col("n").cast("bigint").alias("n"), "n_rows")
 
 
-def payment_arrival_order(payments: DataFrame) -> DataFrame:
+def payment_arrival_order(payments: DataFrame, read_order=None) -> DataFrame:
     """How far payments arrive out of time order in the file: rows whose ``paid_at`` is
     earlier than that of a row read before them, and the largest such delay in hours.
 
-    Order is the order the scan reads rows, which is file order within each file; the
+    ``read_order`` names the columns that tell the order of the rows, such as file and row;
+    without it the rows must come from one file, in whose order they are scanned. The
     running maximum is blocked (:func:`tallyframe.operators.windows.max_before`), so no
     single task sees the whole table.
     """
-    ordered = with_row_number(payments.select("paid_at"), "_pos")
+    ordered = with_row_number(payments.select("paid_at", *(read_order or [])), "_pos", order_by=read_order)
     marked = max_before(ordered, "paid_at", "_pos", name="_seen")
     late = F.col("paid_at") < F.col("_seen")
     delay = F.timestamp_diff("MICROSECOND", F.col("paid_at"), F.col("_seen")) / F.lit(3.6e9)
@@ -480,9 +481,10 @@ def peak_drilldown(overdue: DataFrame, orders: DataFrame, plan: DataFrame, as_of
     )
     peak = trend.orderBy(F.desc("total_shortfall"), F.asc("plan_at")).limit(1).select(F.col("plan_at").alias("peak_at"))
     loans = overdue.join(F.broadcast(peak), overdue["plan_at"] == peak["peak_at"]).select("order_id", "peak_at", "sum_diff")
+    own_plan = plan.join(loans.select("order_id"), "order_id", "left_semi")
     lent = orders.select("order_id", money("issued_sum").alias("issued_sum"))
     return (
-        loans.join(instalments(plan), "order_id")
+        loans.join(instalments(own_plan), "order_id")
         .join(lent, "order_id", "left")
         .select("order_id", "peak_at", "sum_diff", "issued_sum", "plan_at", "plan_sum_total")
     )
@@ -544,7 +546,9 @@ def date_anomalies_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def payment_arrival_order_job(spark: SparkSession, folder: str) -> DataFrame:
-    return payment_arrival_order(load_loans(spark, folder)["loan_payments"])
+    place = F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")
+    payments = load_loans(spark, folder)["loan_payments"].select("paid_at", *place)
+    return payment_arrival_order(payments, read_order=["file", "row"])
 
 
 def orphan_payments_job(spark: SparkSession, folder: str) -> DataFrame:

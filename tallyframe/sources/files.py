@@ -18,16 +18,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyframe.session import shared_dir
 
-def scan_csv(spark: SparkSession, path: str, schema=None, encoding: str = "UTF-8", infer: bool = False) -> DataFrame:
+
+def scan_csv(spark: SparkSession, path: str, schema=None, encoding: str = "UTF-8", infer: bool = False, line_breaks: bool = False) -> DataFrame:
     """A CSV file or folder with a header row; quoted fields may hold commas and quotes.
 
+    With ``line_breaks`` they may hold line breaks too; each file is then read by one task.
     Without a schema every column is text unless ``infer`` asks Spark to sample types.
     """
     reader = (
         spark.read.option("header", "true")
         .option("escape", '"')
-        .option("multiLine", "false")
+        .option("multiLine", str(line_breaks).lower())
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("encoding", encoding)
@@ -53,14 +56,15 @@ def with_row_number(df: DataFrame, name: str = "row_no", order_by=None) -> DataF
 
     Each row gets the id of its partition and its index inside it; a small table of
     per-partition counts (one row per partition) gives every partition its starting
-    offset. The only shuffle is the sort, when ``order_by`` is given: a range
-    repartition with an explicit partition count (``spark.sql.shuffle.partitions``),
-    which AQE leaves as it is, so both uses of the partition ids see the same partitions.
+    offset. The only shuffle is the sort, when ``order_by`` is given. The sorted rows are
+    checkpointed to the shared folder once and numbered there: a range sort picks its
+    boundaries from a sample, so counts and rows of two separate sorts would not agree.
     """
     if order_by is not None:
         order = list(order_by) if isinstance(order_by, (list, tuple)) else [order_by]
         n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        df = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+        shared_dir(df.sparkSession)
+        df = df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint()
     tagged = df.withColumn("_id", F.monotonically_increasing_id()).withColumns(
         {"_part": F.shiftright(F.col("_id"), 33), "_idx": F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))}
     )
