@@ -1,7 +1,8 @@
 """Joining documents whose sets of word n-grams are similar, by banded MinHash.
 
 Documents with equal sets are one text and compared once. Texts that agree on a whole band
-of MinHash values are candidates; every candidate pair is verified on the full sets.
+of MinHash values are candidates; every candidate pair is verified on the full sets. Large groups
+of candidates are compared inside tasks, block by block, and give sums instead of pairs.
 """
 
 from __future__ import annotations
@@ -11,13 +12,13 @@ from typing import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.llm.components import components
 from tallyframe.llm.text import blocks, lists, mix, prepare, shingles, signed, words
 
-NEIGHBOURS = 4
+FEW = 8
 
 
 def banding(threshold: float, recall: float = 0.995, noise: float = 0.3) -> tuple[int, int]:
@@ -73,40 +74,104 @@ def _sets(documents: DataFrame, size: int) -> DataFrame:
     return documents.mapInArrow(run, "id long, grams array<long>").withColumn("grams", F.array_distinct("grams"))
 
 
-def links(documents: DataFrame, texts: DataFrame, size: int, threshold: float) -> DataFrame:
-    """``a, b, similarity`` of pairs of ``texts`` (``id, n, bands``) that reach the threshold.
+def _pairs(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Links among groups of at most FEW texts, one row for each end: ``id, others, joined``."""
+    side = lambda name: members.where(F.col("m") <= FEW).select("band", *[F.col(c).alias(f"{name}_{c}") for c in ("id", "bands", "copies")])
+    first = F.element_at(F.array_intersect("a_bands", "b_bands"), 1) == F.col("band")
+    pairs = side("a").join(side("b"), "band").where((F.col("a_id") < F.col("b_id")) & first).select("a_id", "b_id", "a_copies", "b_copies")
+    of = lambda name: sets.select(F.col("id").alias(f"{name}_id"), F.col("grams").alias(f"{name}_grams"))
+    common = F.size(F.array_intersect("a_grams", "b_grams"))
+    found = (
+        pairs.join(of("a"), "a_id").join(of("b"), "b_id")
+        .withColumn("common", common).withColumn("either", F.size("a_grams") + F.size("b_grams") - F.col("common"))
+        .where(F.col("common") / F.col("either") >= threshold)
+    )
+    ends = F.array(
+        F.struct(F.col("a_id").alias("id"), F.col("b_copies").alias("others"), F.array("b_id").alias("joined")),
+        F.struct(F.col("b_id").alias("id"), F.col("a_copies").alias("others"), F.array().cast("array<long>").alias("joined")),
+    )
+    return found.select(F.inline(ends))
+
 
-    Of a group of texts with a common band, each is compared with the one of smallest id and
-    with NEIGHBOURS others. Every band deals the neighbours anew, so a large group is joined
-    by many paths, while the number of pairs grows only with the number of texts.
+def _blocks(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Links among larger groups, summed for each text and pair of blocks: ``id, others, joined``.
+
+    A group is cut into blocks whose number grows with the square root of its n-grams, and
+    each pair of blocks is compared in a task of its own. ``others`` is the number of documents
+    linked with the text there; ``joined`` names just enough of them to keep what is connected.
     """
-    band = texts.select("id", F.explode("bands").alias("band"))
-    group = Window.partitionBy("band")
-    mixed = group.orderBy(F.xxhash64("id", "band"), "id").rowsBetween(-NEIGHBOURS, -1)
-    near = F.array_union(F.collect_list("id").over(mixed), F.array(F.min("id").over(group)))
-    pairs = band.select("id", near.alias("near")).where("near <> array(id)").select("id", F.explode("near").alias("other")).where("id <> other")
-    pairs = pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct().checkpoint()
-    wanted = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "id")
-    chosen = documents.select(F.col("doc_id").alias("id"), "text").join(wanted.hint("shuffle_hash"), "id", "left_semi")
-    sets = _sets(chosen, size)
-    side = lambda name: sets.select(F.col("id").alias(name), F.col("grams").alias(f"of_{name}"))
-    common = F.size(F.array_intersect("of_a", "of_b"))
-    return (
-        pairs.join(side("a"), "a").join(side("b"), "b")
-        .select("a", "b", common.alias("common"), (F.size("of_a") + F.size("of_b")).alias("n"))
-        .select("a", "b", (F.col("common") / (F.col("n") - F.col("common"))).alias("similarity"))
-        .where(F.col("similarity") >= threshold)
+    count = F.greatest(F.lit(1), F.floor(F.sqrt("group_grams") / 64)).cast("int")
+    block = F.pmod(F.xxhash64("id", "band"), F.col("count")).cast("int")
+    units = (
+        members.where(F.col("m") > FEW).withColumn("count", count).withColumn("block", block)
+        .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("count") - 1)))
+        .select("id", "copies", "bands", "band", "block", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"))
     )
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches).sort_by("block").combine_chunks()
+        column = lambda name: rows.column(name).to_numpy()
+        lists_of = lambda name: rows.column(name).combine_chunks()
+        ids, copies, block = column("id"), column("copies"), column("block")
+        bands = lists_of("bands").flatten().to_numpy().reshape(len(ids), -1)
+        here = int((bands[0] == column("band")[0]).argmax())
+        sizes = np.asarray(lists_of("grams").value_lengths()).astype(np.int64)
+        known, grams = np.unique(lists_of("grams").flatten().to_numpy(), return_inverse=True)
+        at = np.append(0, np.cumsum(sizes))
+        alone = column("low")[0] == column("high")[0]
+        half = len(ids) if alone else int(np.searchsorted(block, column("high")[0]))
+        mark, label = np.zeros(len(known), bool), np.arange(len(ids))
+        others, joined = np.zeros(len(ids), np.int64), [[] for _ in ids]
+        for i in range(half):
+            to = i + 1 if alone else half
+            if to == len(ids):
+                break
+            own = grams[at[i] : at[i + 1]]
+            mark[own] = True
+            common = np.add.reduceat(mark[grams[at[to] :]], at[to:-1] - at[to], dtype=np.int64)
+            mark[own] = False
+            near = to + np.flatnonzero(common / (sizes[i] + sizes[to:] - common) >= threshold)
+            # A pair that agrees on several bands is counted in the first of them.
+            near = near[(bands[near] == bands[i]).argmax(axis=1) == here]
+            others[i] += copies[near].sum()
+            others[near] += copies[i]
+            apart = near[label[near] != label[i]]
+            if len(apart):
+                merged, first = np.unique(label[apart], return_index=True)
+                joined[i] = ids[apart[first]].tolist()
+                label[np.isin(label, merged)] = label[i]
+        full = np.flatnonzero(others)
+        columns = [pa.array(ids[full]), pa.array(others[full]), pa.array([joined[i] for i in full], pa.list_(pa.int64()))]
+        yield pa.RecordBatch.from_arrays(columns, ["id", "others", "joined"])
+
+    return units.join(sets, "id").groupBy("band", "low", "high").applyInArrow(run, "id long, others long, joined array<long>")
+
+
+def links(documents: DataFrame, texts: DataFrame, size: int, threshold: float) -> DataFrame:
+    """``id, others, joined`` for ``texts`` (``id, n, copies, bands``) that are linked.
+
+    All pairs with a common band are compared. The sum of ``others`` is the number of linked
+    documents of other texts. The pairs of ``id`` and ``joined`` connect what the links connect.
+    """
+    band = texts.select("id", "n", F.explode("bands").alias("band"))
+    groups = band.groupBy("band").agg(F.count("*").alias("m"), F.sum("n").alias("group_grams")).where("m > 1").checkpoint()
+    members = band.drop("n").join(groups, "band").join(texts.select("id", "copies", "bands"), "id").checkpoint()
+
+    def sets(chosen: DataFrame) -> DataFrame:
+        wanted = chosen.select("id").distinct()
+        return _sets(documents.select(F.col("doc_id").alias("id"), "text").join(wanted.hint("shuffle_hash"), "id", "left_semi"), size)
+
+    few, many = F.col("m") <= FEW, F.col("m") > FEW
+    return _pairs(members, sets(members.where(few)), threshold).union(_blocks(members, sets(members.where(many)), threshold))
+
 
 def near_duplicates(documents: DataFrame, size: int = 5, threshold: float = 0.8, recall: float = 0.995) -> DataFrame:
     """Per document: ``doc_id, class_id, n_links``.
 
     Two documents are linked if the Jaccard similarity of their sets of ``size``-word n-grams
     is at least ``threshold``. ``class_id`` is the smallest doc_id reachable over links.
-    ``n_links`` counts the other documents linked directly, copies included; in a group of more
-    than NEIGHBOURS + 1 different texts it counts the links that were compared, not all pairs. A text of fewer words,
-    but not none, is one n-gram. Texts without words, null ones among them, and documents
+    ``n_links`` counts the other documents linked directly, copies included. A text of fewer
+    words, but not none, is one n-gram. Texts without words, null ones among them, and documents
     without id link with nothing. Documents need distinct ids.
 
     A pair is found with at least the chance ``recall``; what is found is exact.
@@ -115,11 +180,11 @@ def near_duplicates(documents: DataFrame, size: int = 5, threshold: float = 0.8,
     known = signatures(documents, size, *banding(threshold, recall)).checkpoint()
     texts = known.where("n > 0 and doc_id is not null").groupBy("set_a", "set_b", "n").agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"), F.first("bands").alias("bands"))
     texts = texts.checkpoint()
-    found = links(documents, texts, size, threshold).select("a", "b").checkpoint()
-    ways = found.union(found.select("b", "a")).toDF("id", "other")
-    others = ways.join(texts.select(F.col("id").alias("other"), "copies"), "other").groupBy("id").agg(F.sum("copies").alias("others"))
+    found = links(documents, texts, size, threshold).checkpoint()
+    others = found.groupBy("id").agg(F.sum("others").alias("others"))
+    ways = found.select(F.col("id").alias("a"), F.explode("joined").alias("b"))
     classes = (
-        texts.join(others, "id", "left").join(components(found).withColumnRenamed("node", "id"), "id", "left")
+        texts.join(others, "id", "left").join(components(ways).withColumnRenamed("node", "id"), "id", "left")
         .select("set_a", "set_b", "n", F.coalesce("component", "id").alias("class_id"), (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     )
     linked = known.join(classes, ["set_a", "set_b", "n"], "left")
