@@ -93,36 +93,51 @@ def merge(levels: list[Level]) -> tuple[Level, Level]:
     return both.take(~later), both.take(later)
 
 
-def family(batches: Iterator[Level]) -> tuple[Level, Level]:
+def family(batches: Iterator[Level]) -> Iterator[tuple[Level, bool]]:
     """Takes batches' suffix arrays one by one into levels that double in size.
 
-    Returns the one array that is left at the end and all repeats that were met.
+    Gives repeats, with False, soon after they are met, so that they take little memory
+    however many there are. The one array that is left comes last, with True.
     """
     levels: list[Level] = []
     repeats: list[Level] = []
+
+    def merged(*some: Level) -> Level:
+        new, later = merge(list(some))
+        if len(later.doc):
+            repeats.append(later)
+        return new
+
     for batch in batches:
-        new, later = merge([batch])
-        repeats.append(later)
+        new = merged(batch)
         while levels and len(levels[-1].gram) <= 2 * len(new.gram):
-            new, later = merge([levels.pop(), new])
-            repeats.append(later)
+            new = merged(levels.pop(), new)
         levels.append(new)
+        if sum(len(x.doc) for x in repeats) >= BATCH:
+            yield joined(repeats), False
+            repeats.clear()
     while len(levels) > 1:
-        new, later = merge([levels.pop(), levels.pop()])
-        repeats.append(later)
-        levels.append(new)
-    return levels[0], joined(repeats)
+        levels.append(merged(levels.pop(), levels.pop()))
+    if repeats:
+        yield joined(repeats), False
+    yield levels[0], True
 
 
 def _deal(found: list[Level], parts: int) -> pa.RecordBatch:
-    """One row for each part of the anchors' range, with that part of the sorted array."""
-    batch = joined(found)
-    key = batch.gram.view(np.uint64)
-    order = np.argsort(key)
-    batch, part = batch.take(order), ((key[order] >> np.uint64(33)) * np.uint64(parts) >> np.uint64(31)).astype(np.int32)
-    sizes = np.bincount(part, minlength=parts)
+    """One row for each part of the anchors' range, with that part of the sorted array.
+
+    Repeats within the batch are known already. They go to further parts, by document, so that
+    a passage that most documents share reaches its own part only once for each batch.
+    """
+    batch, later = merge(found)
+    order = np.argsort(batch.gram.view(np.uint64))
+    batch = batch.take(order)
+    part = ((batch.gram.view(np.uint64) >> np.uint64(33)) * np.uint64(parts) >> np.uint64(31)).astype(np.int64)
+    sizes = np.bincount(part, minlength=2 * parts)
+    if len(later.doc):
+        sizes[parts + int(later.doc[0]) % parts] = len(later.doc)
     full = sizes > 0
-    return pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(full).astype(np.int32)), *(lists(x, sizes[full]) for x in batch)], ["part", *Level._fields])
+    return pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(full).astype(np.int32)), *(lists(x, sizes[full]) for x in joined([batch, later]))], ["part", *Level._fields])
 
 
 def _dealt(levels: Iterator[Level], parts: int) -> Iterator[pa.RecordBatch]:
@@ -153,19 +168,23 @@ def _rows(found: Level, open_: bool) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(found.doc), pa.array(found.place), pa.array(found.gram), pa.array(np.full(len(found.doc), open_))], ["doc_id", "place", "gram", "open"])
 
 
-def _repeats(arrays: DataFrame) -> DataFrame:
+def _repeats(arrays: DataFrame, parts: int) -> DataFrame:
     """``doc_id, place, gram, open``: repeated strings, and with ``open`` those to be compared one by one."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def levels():
-            for batch in batches:
-                for i in range(batch.num_rows):
-                    yield Level(*(batch.column(name)[i].values.to_numpy() for name in Level._fields))
-
-        left, later = family(levels())
-        yield _rows(later, False)
-        same = left.gram[1:] == left.gram[:-1]
-        yield _rows(left.take(np.append(same, False) | np.append(False, same)), True)
+    def levels(batches: Iterator[pa.RecordBatch]) -> Iterator[Level]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                yield Level(*(batch.column(name)[i].values.to_numpy() for name in Level._fields))
+
+    def run(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if key[0].as_py() >= parts:
+            yield from (_rows(later, False) for later in levels(batches))
+            return
+        for found, left in family(levels(batches)):
+            if left:
+                same = found.gram[1:] == found.gram[:-1]
+                found = found.take(np.append(same, False) | np.append(False, same))
+            yield _rows(found, left)
 
     return arrays.groupBy("part").applyInArrow(run, "doc_id long, place long, gram long, open boolean")
 
@@ -203,7 +222,7 @@ def _single(strings: DataFrame, length: int) -> DataFrame:
                 prints = signed(span_hashes(byte_codes(data), ends[row] + shift, ends[row] + shift + length))
                 yield Level(prints, np.zeros_like(prints), batch.column("doc_id").to_numpy()[row], (batch.column("at").to_numpy()[row] + shift) * 256 + 1)
 
-        yield _rows(family(levels())[1], False)
+        yield from (_rows(found, False) for found, left in family(levels()) if not left)
 
     return strings.groupBy("part").applyInArrow(run, "doc_id long, place long, gram long, open boolean")
 
@@ -225,7 +244,7 @@ def remove_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
     texts = documents.select("doc_id", "text")
     parts = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES
     parts = max(parts, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    found = _repeats(_index(texts, length, parts)).checkpoint()
+    found = _repeats(_index(texts, length, parts), parts).checkpoint()
     open_ = found.where("open").groupBy("doc_id").agg(F.collect_list(F.struct("place", "gram")).alias("places"))
     strings = _strings(texts.join(open_.hint("shuffle_hash"), "doc_id"), length).withColumn("part", F.pmod(F.xxhash64("gram"), F.lit(parts)).cast("int"))
     every = found.where("not open").union(_single(strings, length))
