@@ -42,15 +42,6 @@ def scan_csv(spark: SparkSession, path: str, schema=None, encoding: str = "UTF-8
     return reader.csv(path)
 
 
-def scan_csv_catalog(spark: SparkSession, folder: str, schemas=None) -> dict[str, DataFrame]:
-    """Every ``*.csv`` of a folder as a table named by its file stem."""
-    from tallyframe.sources.tables import list_table_files
-
-    schemas = schemas or {}
-    found = list_table_files(spark, folder, ".csv")
-    return {name: scan_csv(spark, path, schemas.get(name)) for name, path in sorted(found.items())}
-
-
 def with_row_number(df: DataFrame, name: str = "row_no", order_by=None) -> DataFrame:
     """Adds a dense 0-based position: in ``order_by`` order, or in the order rows are read.
 

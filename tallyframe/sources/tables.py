@@ -4,18 +4,27 @@ from __future__ import annotations
 
 import re
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.session import new_output_path
+from tallyframe.sources.files import scan_csv
 
 
 def read_table(spark: SparkSession, folder: str, name: str, schema=None) -> DataFrame:
-    """Reads ``<folder>/<name>.parquet``; with a schema, the file must match it."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """Reads ``<folder>/<name>.parquet``, or ``<name>.csv`` where there is no such file.
+
+    With a schema, the file must match it; a CSV without one gives text columns.
+    """
+    path = f"{folder.rstrip('/')}/{name}"
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    try:
+        return reader.parquet(f"{path}.parquet")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    return scan_csv(spark, f"{path}.csv", schema)
 
 
 def list_table_files(spark: SparkSession, folder: str, suffix: str) -> dict[str, str]:
@@ -52,12 +61,10 @@ def scan_catalog(spark: SparkSession, folder: str, names=None, suffix: str = ".p
         raise FileNotFoundError(f"tables {missing} not found in {folder}")
     catalog = {}
     for name in wanted:
-        reader = spark.read
-        if name in schemas:
-            reader = reader.schema(schemas[name])
         if suffix == ".csv":
-            catalog[name] = reader.option("header", "true").csv(found[name])
+            catalog[name] = scan_csv(spark, found[name], schemas.get(name))
         else:
+            reader = spark.read.schema(schemas[name]) if name in schemas else spark.read
             catalog[name] = reader.format(suffix.lstrip(".")).load(found[name])
     return catalog
 

@@ -5,8 +5,8 @@ from xml.sax.saxutils import escape
 
 from pyspark.sql import functions as F
 
-from tallyframe.plans import sales, tracks
-from tallyframe.sources.files import decode_workbook, scan_csv, scan_csv_catalog, scan_workbooks, with_row_number
+from tallyframe.plans import loans, sales, tracks
+from tallyframe.sources.files import decode_workbook, scan_csv, scan_workbooks, with_row_number
 from tallyframe.sources.tables import list_table_files, scan_catalog
 
 
@@ -37,7 +37,7 @@ def test_csv_catalog_names_tables_by_stem(spark, sf0001):
     folder = _fresh()
     sheet = sales.load_sheet(spark, sf0001)
     _csv_writer(sheet).csv(os.path.join(folder, "deal_sheet.csv"))
-    catalog = scan_csv_catalog(spark, folder, {"deal_sheet": sales.RAW_SCHEMA})
+    catalog = scan_catalog(spark, folder, suffix=".csv", schemas={"deal_sheet": sales.RAW_SCHEMA})
     assert list(catalog) == ["deal_sheet"]
     assert _rows(catalog["deal_sheet"]) == _rows(sheet)
 
@@ -153,3 +153,12 @@ def test_decode_workbook_reads_inline_strings_and_booleans():
         z.writestr("xl/worksheets/sheet1.xml", sheet)
     rows = decode_workbook(open(path, "rb").read())
     assert rows == [["name", None, "flag"], [None, None, None], ["x", None, "TRUE"]]
+
+
+def test_jobs_read_csv_where_there_is_no_parquet(spark, sf0001):
+    folder = _fresh()
+    for name, table in {**loans.load_loans(spark, sf0001), "songs": tracks.load_songs(spark, sf0001)}.items():
+        _csv_writer(table).csv(os.path.join(folder, f"{name}.csv"))
+    for job in (loans.overdue_counts_by_status_job, tracks.top_artists_job):
+        rows = _rows(job(spark, sf0001))
+        assert rows and _rows(job(spark, folder)) == rows
