@@ -79,10 +79,6 @@ def parse_month_label(c, names=RUSSIAN_MONTHS) -> Column:
     return F.when(text.rlike(pattern), F.make_date(year, month, F.lit(1)))
 
 
-def month_start(year: int, month: int) -> Column:
-    return F.lit(_dt.date(year, month, 1))
-
-
 def in_month(c, year: int, month: int) -> Column:
     """Whether a date or timestamp falls in one calendar month, written as a range so
     that the predicate reaches the scan."""
@@ -116,12 +112,6 @@ def not_equal_keep_null(c, value) -> Column:
     return ~_col(c).eqNullSafe(F.lit(value))
 
 
-def tiered_amount(c, threshold=10000, above=0.05, otherwise=0.03) -> Column:
-    """One rate on the whole amount: ``above`` when the amount exceeds the threshold."""
-    col = _col(c)
-    return col * F.when(col > F.lit(threshold), F.lit(above)).otherwise(F.lit(otherwise))
-
-
 def split_list(c, sep: str = ",") -> Column:
     """Splits delimited text and strips white space from every item; empty items stay."""
     return F.transform(

@@ -6,21 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def left_join(left: DataFrame, right: DataFrame, on) -> DataFrame:
-    """Left equi-join; AQE picks broadcast or sort-merge from the measured sizes."""
-    return left.join(right, on, "left")
-
-
-def keep_keys(df: DataFrame, keys: DataFrame, on) -> DataFrame:
-    """Rows of ``df`` whose key occurs in ``keys`` (semi-join, no fan-out)."""
-    return df.join(keys, on, "left_semi")
-
-
-def drop_keys(df: DataFrame, keys: DataFrame, on) -> DataFrame:
-    """Rows of ``df`` whose key does not occur in ``keys`` (anti-join)."""
-    return df.join(keys, on, "left_anti")
-
-
 def attach_group_aggregate(df: DataFrame, keys, agg, name: str) -> DataFrame:
     """Adds a group aggregate to every row of its group, as a window over the keys."""
     keys = [keys] if isinstance(keys, str) else list(keys)

@@ -17,27 +17,6 @@ from pyspark.sql import types as T
 from tallyframe.functions.scalars import clean_words, split_list
 
 
-def summarize(df: DataFrame, col: str) -> DataFrame:
-    """Global count, sum (0 when empty), mean, min, max and sample std of a column."""
-    return df.agg(
-        F.count(col).alias("n"),
-        F.coalesce(F.sum(col), F.lit(0)).alias("total"),
-        F.avg(F.col(col).cast("double")).alias("mean"),
-        F.min(col).alias("min"),
-        F.max(col).alias("max"),
-        F.stddev_samp(F.col(col).cast("double")).alias("std"),
-    )
-
-
-def group_sum(df: DataFrame, keys, col: str, name: str = "total") -> DataFrame:
-    """Sum per group with null keys dropped; a group of null values sums to 0."""
-    keys = [keys] if isinstance(keys, str) else list(keys)
-    cond = F.lit(True)
-    for k in keys:
-        cond = cond & F.col(k).isNotNull()
-    return df.where(cond).groupBy(*keys).agg(F.coalesce(F.sum(col), F.lit(0).cast(df.schema[col].dataType)).alias(name))
-
-
 def value_counts(df: DataFrame, col: str, name: str = "n", top: int | None = None) -> DataFrame:
     """Rows per non-null value; with ``top``, the most frequent values only (ties to the
     smaller value)."""

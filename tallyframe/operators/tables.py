@@ -1,4 +1,4 @@
-"""General table operators: projections, repairs, filters, group aggregates and ordering.
+"""General table operators: filters, repairs, quantiles and ordering.
 
 Thin compositions of DataFrame calls that keep the analyses readable; each one stays a
 single Catalyst expression so filters and projections still reach the scan.
@@ -10,37 +10,10 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tallyframe.functions.scalars import in_month, not_equal_keep_null
 
 
-def project(df: DataFrame, cols=None, drop=(), rename=None) -> DataFrame:
-    """Keeps ``cols`` (all when None), drops ``drop`` and renames by ``rename``."""
-    out = df.select(*cols) if cols is not None else df
-    if drop:
-        out = out.drop(*drop)
-    if rename:
-        out = out.withColumnsRenamed(dict(rename))
-    return out
-
-
-def select_numeric(df: DataFrame, exclude=()) -> DataFrame:
-    """Keeps the numeric columns."""
-    return df.select(*[f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType) and f.name not in exclude])
-
-
-def derive(df: DataFrame, exprs: dict, where: Column | None = None) -> DataFrame:
-    """Adds computed columns; with ``where``, rows outside it get null."""
-    if where is None:
-        return df.withColumns(exprs)
-    return df.withColumns({name: F.when(where, e) for name, e in exprs.items()})
-
-
-def filter_rows(df: DataFrame, predicate: Column) -> DataFrame:
-    return df.where(predicate)
-
-
 def exclude_value(df: DataFrame, col: str, value) -> DataFrame:
     """Rows where ``col`` differs from ``value``; nulls are kept."""
     return df.where(not_equal_keep_null(col, value))
@@ -51,54 +24,11 @@ def filter_period(df: DataFrame, col: str, year: int, month: int) -> DataFrame:
     return df.where(in_month(col, year, month))
 
 
-def lookup_key(df: DataFrame, key: str, value) -> DataFrame:
-    """All rows of one entity; the equality reaches the parquet scan."""
-    return df.where(F.col(key) == F.lit(value))
-
-
 def null_out_where(df: DataFrame, predicate: Column, cols) -> DataFrame:
     """Blanks ``cols`` on the rows matching ``predicate``."""
     return df.withColumns({c: F.when(predicate, F.lit(None)).otherwise(F.col(c)) for c in cols})
 
 
-def rescale_keys(df: DataFrame, key: str, keys, col: str, divisor: float = 100) -> DataFrame:
-    """Divides ``col`` by ``divisor`` on the rows whose key is listed."""
-    return df.withColumn(col, F.when(F.col(key).isin(list(keys)), F.col(col) / F.lit(divisor)).otherwise(F.col(col)))
-
-
-def impute_mean(df: DataFrame, col: str, parsed: Column, as_integer: bool = True) -> DataFrame:
-    """Replaces values that ``parsed`` cannot read with the mean of those it can
-    (truncated toward zero when ``as_integer``), computed as a scalar subquery."""
-    values = df.select(parsed.alias("_p"))
-    if as_integer:
-        mean = values.agg(F.expr("sum(CAST(_p AS DECIMAL(38,0))) div count(_p)")).scalar()
-    else:
-        mean = values.agg(F.avg("_p")).scalar()
-    return df.withColumn(col, F.coalesce(parsed, mean))
-
-
-def cast_columns(df: DataFrame, types: dict, safe: bool = False) -> DataFrame:
-    """Casts several columns at once; ``safe`` turns failed casts into null."""
-    return df.withColumns({c: (F.col(c).try_cast(t) if safe else F.col(c).cast(t)) for c, t in types.items()})
-
-
-def group_count(df: DataFrame, keys, col: str | None = None, name: str = "n") -> DataFrame:
-    """Rows (or non-null ``col`` values) per group."""
-    return df.groupBy(*([keys] if isinstance(keys, str) else keys)).agg(
-        F.count(F.col(col) if col else F.lit(1)).alias(name)
-    )
-
-
-def group_count_distinct(df: DataFrame, keys, col: str, name: str = "n_distinct") -> DataFrame:
-    return df.groupBy(*([keys] if isinstance(keys, str) else keys)).agg(F.count_distinct(col).alias(name))
-
-
-def group_mean(df: DataFrame, keys, cols) -> DataFrame:
-    return df.groupBy(*([keys] if isinstance(keys, str) else keys)).agg(
-        *[F.avg(c).alias(f"mean_{c}") for c in cols]
-    )
-
-
 def group_last(df: DataFrame, keys, col: str, order_by: str) -> DataFrame:
     """Last non-null ``col`` per group in ``order_by`` order, as a partial aggregate."""
     keys = [keys] if isinstance(keys, str) else list(keys)

@@ -19,12 +19,6 @@ def _cols(cols) -> list:
     return [cols] if isinstance(cols, (str, Column)) else list(cols)
 
 
-def number_within(df: DataFrame, keys, order_by, name: str = "n") -> DataFrame:
-    """1-based ordinal of each row within its group."""
-    w = Window.partitionBy(*_cols(keys)).orderBy(*_cols(order_by))
-    return df.withColumn(name, F.row_number().over(w))
-
-
 def first_within(df: DataFrame, keys, col: str, order_by, name: str) -> DataFrame:
     """Copies the group's first non-null value, in ``order_by`` order, to every row."""
     w = (
@@ -35,12 +29,6 @@ def first_within(df: DataFrame, keys, col: str, order_by, name: str) -> DataFram
     return df.withColumn(name, F.first(col, ignorenulls=True).over(w))
 
 
-def diff_within(df: DataFrame, keys, col: str, order_by, name: str) -> DataFrame:
-    """Difference from the previous row of the group; null on the first row."""
-    w = Window.partitionBy(*_cols(keys)).orderBy(*_cols(order_by))
-    return df.withColumn(name, F.col(col) - F.lag(col).over(w))
-
-
 def rolling_mean(df: DataFrame, col: str, order_by, window: int = 5, name: str = "rolling_mean") -> DataFrame:
     """Trailing mean over the last ``window`` rows, null until the window is full.
 

@@ -95,3 +95,17 @@ def test_small_listing(spark):
     assert top == {1958: 2, 2021: 3, 2022: 0}
     words = {r["word"]: r["n"] for r in tracks.title_words(t, block_list=()).collect()}
     assert words == {"Blue": 2, "Bluemoon": 1, "Bo": 1, "Caf": 1, "Feat": 1, "Remix": 2, "Sky": 1}
+
+
+def test_rankings_and_trends_of_the_small_listing(spark):
+    t = tracks.clean_tracks(_songs(spark))
+    assert [tuple(r) for r in tracks.oldest_tracks(t).collect()] == [(2, 1958, "Cy", "blue REMIX")]
+    assert [r["row_no"] for r in tracks.largest_collaborations(t, k=2).collect()] == [0, 1]
+    trends = {r["released_year"]: (r["n_tracks"], r["mean_streams"], r["mean_energy"]) for r in tracks.yearly_trends(t).collect()}
+    assert trends == {1958: (1, 83.0, 50.0), 2021: (1, 51.0, 50.0), 2022: (2, 100.0, 50.0)}
+    calendar = {(r["part"], r["value"]): (r["n"], r["rank"]) for r in tracks.release_calendar(t, top=2).collect()}
+    assert calendar == {("released_year", 2022): (2, 1), ("released_year", 1958): (1, 2), ("released_month", 1): (4, 1), ("released_day", 1): (4, 1)}
+    artists = {r["artist_label"]: (r["mean_value"], r["n_rows"]) for r in tracks.top_artists(t, k=3, metrics=("streams",)).collect()}
+    assert artists == {"Al, Bo": (100.0, 1), "Al": (100.0, 1), "Cy": (83.0, 1)}
+    titles = {r["track_name"] for r in tracks.top_tracks(t, k=1, metrics=("streams",)).collect()}
+    assert titles == {"Blue Sky (feat. Bo)"}
