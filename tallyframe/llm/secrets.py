@@ -26,11 +26,18 @@ class Rule(NamedTuple):
     least: int = 1
 
 
+BASE64 = "[A-Za-z0-9+/=]"
+BETWEEN = r"(?:\\r)?[^A-Za-z0-9+/=-]{0,20}+"
+#: A private key up to its END line. Without one: its header fields, its lines, and one more word, as the last line can be short.
+PRIVATE_KEY = (
+    r"-----BEGIN (?:[A-Z]+ )?PRIVATE KEY-----(?:[^-]*+(?:-[^-]++){0,40}+-----END (?:[A-Z]+ )?PRIVATE KEY-----"
+    rf"|(?:\s*+[A-Za-z0-9-]++: [^\r\n]*+){{0,8}}+(?:{BETWEEN}{BASE64}{{16,}}+)*+(?:{BETWEEN}{BASE64}++)?+)"
+)
 RULES = (
     Rule("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
-    Rule("private_key", r"-----BEGIN (?:[A-Z]+ )?PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY),
     Rule("code_host", r"gh[oprsu]_[A-Za-z0-9]{36,}"),
 )
 MOST_STRINGS = 64
