@@ -12,31 +12,40 @@ from typing import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyframe.llm.text import blocks, lists, prepare, signed, words
+from tallyframe.llm.text import Words, blocks, lists, mix, prepare, signed, span_hashes, words
 
 MAX_TERMS = 2_000_000
 
 
+def text_keys(found: Words) -> np.ndarray:
+    """A fingerprint of all words of each text, to tell apart texts of one id."""
+    return signed(span_hashes(found.hashes, found.first[:-1], found.first[1:]))
+
+
 def _terms(items: DataFrame, window: int) -> DataFrame:
-    """``item, place, term, size``: every word of the items with the length of the windows it is in."""
+    """``name, item, place, term, size``: every word of the items with the length of the windows it is in.
+
+    ``item`` is the key of the text, ``name`` the item's id.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
             found = words(block)
             size = np.diff(found.first)
             yield pa.RecordBatch.from_arrays(
-                [block.rows.column("item").take(pa.array(found.row)), pa.array(np.arange(len(found.row)) - found.first[found.row]), pa.array(signed(found.hashes)), pa.array(np.minimum(size, window)[found.row])],
-                ["item", "place", "term", "size"],
+                [block.rows.column("name").take(pa.array(found.row)), pa.array(text_keys(found)[found.row]), pa.array(np.arange(len(found.row)) - found.first[found.row]), pa.array(signed(found.hashes)), pa.array(np.minimum(size, window)[found.row])],
+                ["name", "item", "place", "term", "size"],
             )
 
-    return items.select(F.col("item_id").cast("string").alias("item"), "text").where("item is not null").mapInArrow(run, "item string, place long, term long, size long")
+    return items.select(F.col("item_id").cast("string").alias("name"), "text").where("name is not null").mapInArrow(run, "name string, item long, place long, term long, size long")
 
 
 def index(documents: DataFrame, vocabulary: dict[str, np.ndarray]) -> DataFrame:
-    """One row per document: ``doc_id, n_words`` and the postings ``places`` and ``terms``.
+    """One row per document: ``doc_id, key, n_words`` and the postings ``places`` and ``terms``.
 
     ``vocabulary`` has sorted ``terms`` and for each the shortest window it is in, ``size``.
     A word is posted if at least so many words of the vocabulary stand together there;
@@ -62,16 +71,18 @@ def index(documents: DataFrame, vocabulary: dict[str, np.ndarray]) -> DataFrame:
             maybe, keys = maybe[kept], keys[kept]
             row = found.row[maybe]
             sizes = np.bincount(row, minlength=block.rows.num_rows)
+            # With the id in it, the key spreads copies of one text over the tasks.
+            key = text_keys(found) ^ signed(mix(pc.fill_null(block.rows.column("doc_id"), 0).to_numpy().astype(np.uint64)))
             yield pa.RecordBatch.from_arrays(
-                [block.rows.column("doc_id"), pa.array(np.diff(found.first)), lists((maybe - found.first[row]).astype(np.int32), sizes), lists(keys, sizes)],
-                ["doc_id", "n_words", "places", "terms"],
+                [block.rows.column("doc_id"), pa.array(key), pa.array(np.diff(found.first)), lists((maybe - found.first[row]).astype(np.int32), sizes), lists(keys, sizes)],
+                ["doc_id", "key", "n_words", "places", "terms"],
             )
 
-    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, n_words long, places array<int>, terms array<long>")
+    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, key long, n_words long, places array<int>, terms array<long>")
 
 
 def _matches(postings: DataFrame, terms: DataFrame, window: int, near: float) -> DataFrame:
-    """``doc_id, item, from, to, exact``: passages of items, exact ones and those that nearly agree."""
+    """``key, item, from, to, exact``: passages of items, exact ones and those that nearly agree."""
     weight = postings.groupBy("term").agg(F.count("*").alias("n"))
     weighed = terms.join(weight, "term", "left").select("item", "place", "term", "size", F.struct(F.coalesce("n", F.lit(0)).alias("n"), "place").alias("rarity"))
     ahead = Window.partitionBy("item").orderBy("place").rowsBetween(0, window - 1)
@@ -82,23 +93,23 @@ def _matches(postings: DataFrame, terms: DataFrame, window: int, near: float) ->
         .select("item", F.col("r.place").alias("place")).distinct()
     )
     probes = rarest.join(terms, ["item", "place"]).select("item", "place", "term", F.count("*").over(by_item).alias("n_probes"))
-    starts = postings.join(probes, "term").select("doc_id", "item", (F.col("at") - F.col("place")).alias("start"), "place", "n_probes")
-    placed = starts.select("doc_id", "item", "start").distinct().join(terms.select("item", "place", "term", "size"), "item")
-    placed = placed.select("doc_id", (F.col("start") + F.col("place")).alias("at"), "term", "item", "start", "size")
-    line = Window.partitionBy("doc_id", "item", "start").orderBy("at")
+    starts = postings.join(probes, "term").select("key", "item", (F.col("at") - F.col("place")).alias("start"), "place", "n_probes")
+    placed = starts.select("key", "item", "start").distinct().join(terms.select("item", "place", "term", "size"), "item")
+    placed = placed.select("key", (F.col("start") + F.col("place")).alias("at"), "term", "item", "start", "size")
+    line = Window.partitionBy("key", "item", "start").orderBy("at")
     exact = (
-        postings.join(placed, ["doc_id", "at", "term"])
+        postings.join(placed, ["key", "at", "term"])
         .withColumn("run", F.col("at") - F.row_number().over(line))
-        .groupBy("doc_id", "item", "start", "run", "size").agg(F.min("at").alias("from"), (F.max("at") + 1).alias("to"))
+        .groupBy("key", "item", "start", "run", "size").agg(F.min("at").alias("from"), (F.max("at") + 1).alias("to"))
         .where(F.col("to") - F.col("from") >= F.col("size"))
-        .select("doc_id", "item", "from", "to", F.lit(True).alias("exact"))
+        .select("key", "item", "from", "to", F.lit(True).alias("exact"))
     )
     shift = F.explode(F.array(F.floor(F.col("start") / window), F.floor(F.col("start") / window + 0.5) + 0.5))
     loose = (
-        starts.where("n_probes > 1").select("*", shift.alias("zone")).groupBy("doc_id", "item", "zone", "n_probes")
+        starts.where("n_probes > 1").select("*", shift.alias("zone")).groupBy("key", "item", "zone", "n_probes")
         .agg(F.count_distinct("place").alias("n"), F.min(F.col("start") + F.col("place")).alias("from"), (F.max(F.col("start") + F.col("place")) + 1).alias("to"))
         .where(F.col("n") >= F.col("n_probes") * near)
-        .select("doc_id", "item", "from", "to", F.lit(False).alias("exact"))
+        .select("key", "item", "from", "to", F.lit(False).alias("exact"))
     )
     return exact.union(loose)
 
@@ -111,14 +122,16 @@ def contamination(documents: DataFrame, items: DataFrame, window: int = 13, shar
     with such an occurrence, as sorted strings. ``near_items`` lists items of which at least
     ``near`` of the rarest words stand in the document at nearly the right distances, whether
     or not a window occurs. A document is ``contaminated`` if hits make up at least ``share``
-    of its words. Null texts have no words; items without id are left out, and a document without
-    id has no hits.
+    of its words. Null texts have no words, and items without id are left out. Ids may repeat,
+    with the same text or another, and those of documents may be null: each row of ``documents``
+    is judged by its own text, and an item occurs if any text of its id does.
 
     The benchmark's vocabulary is broadcast in parts of at most MAX_TERMS words, each with a
     pass of its own over the documents.
     """
     prepare(documents.sparkSession)
     terms = _terms(items, window).checkpoint()
+    names, terms = terms.select("item", "name").distinct(), terms.drop("name").distinct().checkpoint()
     distinct = terms.groupBy("term").agg(F.min("size").alias("size"))
     parts = max(1, -(-distinct.count() // MAX_TERMS))
     found = None
@@ -126,19 +139,20 @@ def contamination(documents: DataFrame, items: DataFrame, window: int = 13, shar
         own = terms if parts == 1 else terms.where(F.pmod(F.xxhash64("item"), F.lit(parts)) == part)
         table = own.groupBy("term").agg(F.min("size").alias("size")).orderBy("term").toArrow()
         rows = index(documents, {"terms": table.column("term").to_numpy(), "size": table.column("size").to_numpy()}).checkpoint()
-        postings = rows.select("doc_id", F.explode(F.arrays_zip("places", "terms")).alias("p")).select("doc_id", F.col("p.places").cast("long").alias("at"), F.col("p.terms").alias("term"))
+        texts = rows.where(F.size("places") > 0).select("key", "places", "terms").dropDuplicates(["key"])
+        postings = texts.select("key", F.explode(F.arrays_zip("places", "terms")).alias("p")).select("key", F.col("p.places").cast("long").alias("at"), F.col("p.terms").alias("term"))
         one = _matches(postings, own, window, near)
         found = one if found is None else found.union(one)
     found = found.checkpoint()
-    counts = rows.select("doc_id", "n_words")
-    spots = found.where("exact").select("doc_id", F.explode(F.sequence("from", F.col("to") - 1)).alias("at")).distinct().groupBy("doc_id").agg(F.count("*").alias("n_hit"))
-    named = found.groupBy("doc_id").agg(
-        F.array_sort(F.collect_set(F.when(F.col("exact"), F.col("item")))).alias("items"),
-        F.array_sort(F.collect_set(F.when(~F.col("exact"), F.col("item")))).alias("near_items"),
+    counts = rows.select("doc_id", "key", "n_words")
+    spots = found.where("exact").select("key", F.explode(F.sequence("from", F.col("to") - 1)).alias("at")).distinct().groupBy("key").agg(F.count("*").alias("n_hit"))
+    named = found.join(names, "item").groupBy("key").agg(
+        F.array_sort(F.collect_set(F.when(F.col("exact"), F.col("name")))).alias("items"),
+        F.array_sort(F.collect_set(F.when(~F.col("exact"), F.col("name")))).alias("near_items"),
     )
     none = F.array().cast("array<string>")
     return (
-        counts.join(named.join(spots, "doc_id", "left"), "doc_id", "left")
+        counts.join(named.join(spots, "key", "left"), "key", "left")
         .select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"), F.coalesce("items", none).alias("items"), F.coalesce("near_items", none).alias("near_items"))
         .withColumn("contaminated", (F.col("n_hit") > 0) & (F.col("n_hit") >= F.col("n_words") * share))
     )
