@@ -22,15 +22,25 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps the document with the smallest id of each class of near duplicates."""
+    """Keeps the document with the smallest id of each class of near duplicates.
+
+    Of rows that repeat both id and text one stays. Documents without id are not compared and
+    all stay.
+    """
     kept = jaccard.near_duplicates(docs).where("doc_id = class_id").select("doc_id")
-    return docs.join(kept.hint("shuffle_hash"), "doc_id", "left_semi").select(docs.columns)
+    once = docs.join(kept.hint("shuffle_hash"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return once.select(docs.columns).union(docs.where("doc_id is null"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Leaves out documents of which benchmark items make up a twentieth or more."""
-    found = benchmark.contamination(docs, read_table(spark, folder, "benchmark")).where("contaminated").select("doc_id")
-    return docs.join(found.hint("shuffle_hash"), "doc_id", "left_anti").select(docs.columns)
+    """Leaves out documents of which benchmark items make up a twentieth or more.
+
+    Rows are told apart by id and text, so a clean text stays although its id has another one.
+    """
+    own = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    found = benchmark.contamination(own.select(F.col("_row").alias("doc_id"), "text"), read_table(spark, folder, "benchmark"))
+    found = found.where("contaminated").select(F.col("doc_id").alias("_row"))
+    return own.join(found.hint("shuffle_hash"), "_row", "left_anti").select(docs.columns)
 
 
 def blank_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
