@@ -6,15 +6,17 @@ text), ``embeddings`` (vec_id, embedding), ``conversations`` (conv_id, turn, rol
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.llm import benchmark, chat, embeddings, jaccard, licenses, passages, pieces, repeats, secrets, toxicity
+from tallyframe.llm import benchmark, chat, codebooks, embeddings, jaccard, licenses, passages, pieces, repeats, secrets, toxicity
 from tallyframe.sources.tables import read_table
 
 BASE_SECRETS = ("assign", "access", "hex")
+FEW_LABELS = 1_000_000
 
 
 def is_held_out() -> Column:
@@ -92,3 +94,13 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Every vector's links of cosine 0.95 or more and the group they lead to."""
     return embeddings.near_duplicates(read_table(spark, folder, "embeddings"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's code, its error and that of all vectors with its label, and a checksum of the codebooks."""
+    found = codebooks.compress(read_table(spark, folder, "embeddings").select("vec_id", "embedding", "label"))
+    rows = found.rows.checkpoint()
+    errors = rows.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error")).checkpoint()
+    few = errors.count() <= FEW_LABELS
+    book = hashlib.sha256(",".join(map(str, found.entries.ravel().tolist())).encode()).hexdigest()
+    return rows.join(F.broadcast(errors) if few else errors, F.col("label").eqNullSafe(F.col("of"))).select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(book).alias("codebooks_sha256"))
