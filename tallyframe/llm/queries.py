@@ -12,9 +12,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.llm import benchmark, chat, codebooks, embeddings, jaccard, licenses, passages, pieces, repeats, secrets, toxicity
+from tallyframe.llm import benchmark, chat, codebooks, embeddings, jaccard, licenses, passages, pieces, records, repeats, secrets, tokens, toxicity
+from tallyframe.session import new_output_path
 from tallyframe.sources.tables import read_table
 
+END_OF_TEXT = 2
 BASE_SECRETS = ("assign", "access", "hex")
 FEW_LABELS = 1_000_000
 
@@ -104,3 +106,12 @@ def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
     few = errors.count() <= FEW_LABELS
     book = hashlib.sha256(",".join(map(str, found.entries.ravel().tolist())).encode()).hexdigest()
     return rows.join(F.broadcast(errors) if few else errors, F.col("label").eqNullSafe(F.col("of"))).select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(book).alias("codebooks_sha256"))
+
+
+def token_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The tokens of all documents, written as binary records in the order of ids and read back."""
+    texts = read_table(spark, folder, "documents").select("doc_id", "text")
+    order = ["doc_id", F.xxhash64("text")]
+    encoded = tokens.encode(texts.repartitionByRange(*order).sortWithinPartitions(*order), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), END_OF_TEXT)
+    found = records.read(records.write(encoded, new_output_path(spark, "token-records")))
+    return found.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
