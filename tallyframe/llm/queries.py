@@ -112,6 +112,7 @@ def token_records(spark: SparkSession, folder: str) -> DataFrame:
     """The tokens of all documents, written as binary records in the order of ids and read back."""
     texts = read_table(spark, folder, "documents").select("doc_id", "text")
     order = ["doc_id", F.xxhash64("text")]
-    encoded = tokens.encode(texts.repartitionByRange(*order).sortWithinPartitions(*order), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), END_OF_TEXT)
-    found = records.read(records.write(encoded, new_output_path(spark, "token-records")))
+    encode = tokens.encoder(spark, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), END_OF_TEXT)
+    index = records.write(texts.repartitionByRange(*order).sortWithinPartitions(*order), new_output_path(spark, "token-records"), 16, encode)
+    found = records.read(index)
     return found.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))

@@ -7,11 +7,11 @@ from __future__ import annotations
 
 import os
 from array import array
-from typing import Iterator
+from typing import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from tallyframe.llm.text import blocks, lists, prepare
@@ -65,27 +65,36 @@ def _words(settings: str) -> Words:
     return _READY[key]
 
 
-def encode(documents: DataFrame, tokenizer: str, end: int | None = None) -> DataFrame:
-    """``documents`` with ``tokens`` in place of ``text``, in the same order; ``end`` closes every text.
+Batches = Iterator[pa.RecordBatch]
 
-    ``tokenizer`` is the path, on the driver, of a file of the ``tokenizers`` library whose
-    tokens never hold white space or depend on what lies beyond it. No special tokens are added.
-    Whole texts are encoded; null and empty ones have no tokens but the end. An existing column
-    ``tokens`` is replaced.
-    """
-    prepare(documents.sparkSession)
+
+def encoder(spark: SparkSession, tokenizer: str, end: int | None = None) -> Callable[[Batches], Batches]:
+    """A function for tasks that puts ``tokens`` in place of ``text`` in Arrow batches; see ``encode``."""
+    prepare(spark)
     with open(tokenizer, encoding="utf-8") as file:
-        sent = documents.sparkSession.sparkContext.broadcast(file.read())
-    others = [f for f in documents.schema.fields if f.name not in ("text", "tokens")]
-    schema = StructType([*others, StructField("tokens", ArrayType(IntegerType()))])
+        sent = spark.sparkContext.broadcast(file.read())
     last = [] if end is None else [end]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Batches) -> Batches:
         words = _words(sent.value)
         for block in blocks(batches, 1 << 20):
+            others = [name for name in block.rows.schema.names if name not in ("text", "tokens")]
             tokens, sizes = words.encode([x or "" for x in block.rows.column("text").to_pylist()])
             ends = np.cumsum(sizes)
             closed = np.insert(tokens, np.repeat(ends, len(last)), last * len(ends))
-            yield pa.RecordBatch.from_arrays([*(block.rows.column(f.name) for f in others), lists(closed.astype(np.int32), sizes + len(last))], schema.names)
+            yield pa.RecordBatch.from_arrays([*map(block.rows.column, others), lists(closed.astype(np.int32), sizes + len(last))], [*others, "tokens"])
+
+    return run
 
-    return documents.select(*[f.name for f in others], "text").mapInArrow(run, schema)
+
+def encode(documents: DataFrame, tokenizer: str, end: int | None = None) -> DataFrame:
+    """``documents`` with ``tokens`` in place of ``text``, in the same order; ``end`` closes every text.
+
+    ``tokenizer`` is the path, on the driver, of a file of the ``tokenizers`` library whose
+    tokens never hold white space or depend on what lies beyond it. No special tokens are added.
+    Whole texts are encoded; null and empty ones have no tokens but the end. An existing column
+    ``tokens`` is replaced.
+    """
+    kept = documents.drop("tokens")
+    schema = StructType([*(f for f in kept.schema.fields if f.name != "text"), StructField("tokens", ArrayType(IntegerType()))])
+    return kept.mapInArrow(encoder(documents.sparkSession, tokenizer, end), schema)

@@ -35,8 +35,8 @@ def checksum(data):
 
 
 def test_records_have_the_framing_of_tfrecord_files():
-    sizes = np.array([3, 0, 1, 4096, 9001, 5])
-    ids = np.random.default_rng(1).integers(0, 1 << 32, sizes.sum(), dtype=np.uint32)
+    sizes = np.array([3, 0, 1, 2, 4096, 9001, 5])
+    ids = np.random.default_rng(1).integers(0, 1 << 16, sizes.sum(), dtype=np.uint16)
     data, at = records.frame(ids, sizes).tobytes(), 0
     for size, end in zip(sizes.tolist(), np.cumsum(sizes)):
         own = ids[end - size : end].tobytes()
@@ -59,10 +59,11 @@ def test_job_gives_the_library_s_tokens_in_order_of_ids(spark, tmp_path):
     assert sorted(map(tuple, queries.token_records(spark, str(tmp_path)).collect())) == expected
 
 
-def test_reads_in_any_order_and_notices_damage(spark, tmp_path):
+@pytest.mark.parametrize("bits", [16, 32])
+def test_reads_in_any_order_and_notices_damage(spark, tmp_path, bits):
     made = [(i, [i] * (i % 5)) for i in range(200)] + [(None, None), (7, [1])]
     folder = str(tmp_path / "out")
-    index = records.write(spark.createDataFrame(made, "doc_id long, tokens array<int>"), folder)
+    index = records.write(spark.createDataFrame(made, "doc_id long, tokens array<int>"), folder, bits)
     back = lambda rows: [(r.doc_id, np.frombuffer(r.ids, "<u4").tolist()) for r in records.read(rows).collect()]
     assert sorted(back(index), key=str) == sorted([(i, x or []) for i, x in made], key=str)
     shuffled = index.orderBy("n_tokens", "doc_id")
@@ -77,6 +78,8 @@ def test_reads_in_any_order_and_notices_damage(spark, tmp_path):
         file.write(bytes([byte[0] ^ 1]))
     with pytest.raises(PythonException, match="does not match its checksums"):
         back(index)
+    with pytest.raises(PythonException, match="do not fit"):
+        records.write(spark.createDataFrame([(1, [-1])], "doc_id long, tokens array<int>"), str(tmp_path / "bad"), bits)
 
 
 def test_no_rows_give_no_records(spark, tmp_path):
