@@ -67,3 +67,24 @@ def cumulative_asof_join(
         .drop("_day", "_kind", "_v", "_n")
     )
     return out if keep_unmatched else out.where(F.col(count_name) > 0)
+
+
+def first_day_reached(
+    targets: DataFrame, events: DataFrame, key: str, target: str, event_at: str, value: str, name: str = "reached_on"
+) -> DataFrame:
+    """For every target row, the first day at whose end its key's running sum of ``value``
+    is at least ``target``; null where no day gets there, or for a null target.
+
+    This is an as-of join searched by amount instead of date. Events are summed per key and
+    day, which shrinks a hot key before the shuffle, and the running sums are stacked with
+    the targets. Sorted by amount, largest first, the days seen up to a target are just the
+    days that reach it, so their minimum is the answer, also where refunds let the sum fall
+    again. Only daily sums and targets are shuffled by the key, and never paired.
+    """
+    daily = events.groupBy(key, F.to_date(event_at).alias("_day")).agg(F.sum(value).alias("_amount"))
+    so_far = Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = daily.select(key, "_day", F.sum("_amount").over(so_far).alias("_amount"))
+    stacked = targets.withColumns({"_amount": F.col(target), "_is_target": F.lit(True)}).unionByName(sums, allowMissingColumns=True)
+    at_least = Window.partitionBy(key).orderBy(F.desc("_amount")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    reached = F.when(F.col(target).isNotNull(), F.min("_day").over(at_least))
+    return stacked.withColumn(name, reached).where("_is_target").drop("_day", "_amount", "_is_target")

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from tallyframe.functions.scalars import MONEY, MONEY_TOTAL, money, to_minor_units
 from tallyframe.operators import quality
-from tallyframe.operators.joins import cumulative_asof_join
+from tallyframe.operators.joins import cumulative_asof_join, first_day_reached
 from tallyframe.operators.stats import exact_quantiles, fill_integer_range, fixed_bins
 from tallyframe.operators.windows import max_before, rolling_mean
 from tallyframe.sources.files import with_row_number
@@ -490,6 +490,56 @@ def peak_drilldown(overdue: DataFrame, orders: DataFrame, plan: DataFrame, as_of
     )
 
 
+def instalment_settlement(
+    orders: DataFrame, plan: DataFrame, payments: DataFrame, tolerance: float = 0.01, as_of: dt.datetime = SNAPSHOT
+) -> DataFrame:
+    """When each instalment was settled: ``order_id, plan_at, plan_sum_total, settled_on, days_late``.
+
+    Money settles an instalment on the first day at whose end the loan's payments are at most
+    ``tolerance`` short of the cumulative plan. Closing the loan settles what is still open.
+    Payments and closings after the day of ``as_of`` don't count; an instalment that neither
+    has settled by then has nulls. ``days_late`` is negative for money that came early.
+    """
+    last_day = F.lit(as_of.date())
+    due = instalments(plan).withColumn("_enough", F.col("plan_sum_total") - F.lit(tolerance).cast(MONEY))
+    paid = distinct_payments(payments).where(F.to_date("paid_at") <= last_day)
+    reached = first_day_reached(due, paid, "order_id", "_enough", "paid_at", "paid_sum", "_paid_on")
+    closed = orders.select("order_id", F.to_date("closed_at").alias("_closed_on")).where(F.col("_closed_on") <= last_day)
+    settled = reached.join(closed, "order_id", "left").withColumn("settled_on", F.least("_paid_on", "_closed_on"))
+    late = F.date_diff("settled_on", F.to_date("plan_at")).alias("days_late")
+    return settled.select("order_id", "plan_at", "plan_sum_total", "settled_on", late)
+
+
+def vintage_curves(overdue: DataFrame, orders: DataFrame, as_of: dt.datetime = SNAPSHOT) -> DataFrame:
+    """Share of loans ever overdue by age, per month of disbursement:
+    ``vintage, age, n_loans, n_overdue, share_overdue``.
+
+    Age counts calendar months from the month of disbursement. Each vintage has a row for
+    every age up to the month of ``as_of``, also where no further loan fell behind. Each loan
+    is reduced to the age at which it was first overdue and counted with the others of that
+    age, so what is gathered per vintage is one count for each month, never its loans.
+    """
+
+    def months(at):
+        return F.year(at) * 12 + F.month(at)
+
+    last = as_of.year * 12 + as_of.month
+    first = overdue.groupBy("order_id").agg(F.min("plan_at").alias("_first_at"))
+    loans = orders.select("order_id", F.trunc("put_at", "month").alias("vintage")).where(months("vintage") <= last)
+    # An instalment due before the disbursement counts from the start.
+    age = F.when(F.col("_first_at").isNotNull(), F.greatest(months("_first_at") - months("vintage"), F.lit(0)))
+    aged = loans.join(first, "order_id", "left").withColumn("age", age)
+    counts = aged.groupBy("vintage", "age").agg(F.count("*").alias("_n"))
+    curves = counts.groupBy("vintage").agg(F.sum("_n").alias("n_loans"), F.collect_list(F.struct("age", "_n")).alias("_steps"))
+    ages = F.explode(F.sequence(F.lit(0), F.lit(last) - months("vintage"))).alias("age")
+    n_overdue = F.expr("aggregate(filter(_steps, s -> s.age <= age), 0L, (n, s) -> n + s._n)").alias("n_overdue")
+    return (
+        curves.select("vintage", ages, "n_loans", "_steps")
+        .select("vintage", "age", "n_loans", n_overdue)
+        .withColumn("share_overdue", F.col("n_overdue") / F.col("n_loans"))
+    )
+
+
 # ---------------------------------------------------------------- jobs over a folder
 
 
@@ -654,3 +704,15 @@ def peak_drilldown_job(spark: SparkSession, folder: str) -> DataFrame:
     t = load_loans(spark, folder)
     overdue = _overdue_from(spark, folder, reused=True)
     return peak_drilldown(overdue, t["loan_orders"], t["loan_plan"])
+
+
+def instalment_settlement_job(spark: SparkSession, folder: str) -> DataFrame:
+    """When each instalment was settled, by money or by closing the loan, and how many days late."""
+    t = load_loans(spark, folder)
+    return instalment_settlement(t["loan_orders"], t["loan_plan"], t["loan_payments"])
+
+
+def vintage_curves_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of loans ever overdue by age, per month of disbursement (unpaid instalments count)."""
+    overdue = _overdue_from(spark, folder, include_unpaid=True, as_of=SNAPSHOT)
+    return vintage_curves(overdue, load_loans(spark, folder)["loan_orders"])

@@ -240,3 +240,30 @@ seen AS (
 SELECT count(*) AS n_rows, count(*) FILTER (WHERE paid_at < prev) AS n_late,
        max(CASE WHEN paid_at < prev THEN epoch(prev) - epoch(paid_at) END) / 3600.0 AS max_delay_hours
 FROM seen"""
+
+INSTALMENT_SETTLEMENT_SQL = "WITH " + _PAID.format(plan="loan_plan") + """,
+days AS (
+    SELECT order_id, CAST(paid_at AS DATE) AS day, sum(paid_sum) OVER (PARTITION BY order_id ORDER BY CAST(paid_at AS DATE)) AS total
+    FROM pay WHERE CAST(paid_at AS DATE) <= DATE '2022-12-08'
+),
+settled AS (
+    SELECT i.order_id, i.plan_at, i.plan_sum_total, least(min(d.day), min(CAST(o.closed_at AS DATE))) AS settled_on
+    FROM inst i
+    LEFT JOIN days d ON d.order_id = i.order_id AND d.total >= i.plan_sum_total - 0.01
+    LEFT JOIN loan_orders o ON o.order_id = i.order_id AND CAST(o.closed_at AS DATE) <= DATE '2022-12-08'
+    GROUP BY i.order_id, i.plan_at, i.plan_sum_total
+)
+SELECT *, CAST(settled_on - CAST(plan_at AS DATE) AS INTEGER) AS days_late FROM settled"""
+
+VINTAGE_CURVES_SQL = _with_overdue("""
+, loans AS (
+    SELECT order_id, CAST(date_trunc('month', put_at) AS DATE) AS vintage FROM loan_orders WHERE put_at < TIMESTAMP '2023-01-01 00:00:00'
+), ages AS (
+    SELECT vintage, unnest(range(CAST(date_diff('month', vintage, DATE '2022-12-01') AS BIGINT) + 1)) AS age, count(*) AS n_loans
+    FROM loans GROUP BY vintage
+)
+SELECT a.vintage, CAST(a.age AS INTEGER) AS age, a.n_loans, count(DISTINCT v.order_id) AS n_overdue,
+       count(DISTINCT v.order_id) / a.n_loans AS share_overdue
+FROM ages a LEFT JOIN (SELECT l.vintage, o.order_id, o.plan_at FROM loans l JOIN overdue o USING (order_id)) v
+  ON v.vintage = a.vintage AND date_diff('month', a.vintage, CAST(v.plan_at AS DATE)) <= a.age
+GROUP BY a.vintage, a.age, a.n_loans""", as_of=True)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -325,6 +325,13 @@ def _tier(amount: Column, threshold=10000, above="0.05", otherwise="0.03") -> Co
     )
 
 
+def _bonus_rate() -> Column:
+    """7% on new paid deals, 5% or 3% on existing deals not overdue, null on all others."""
+    new_paid = (F.col("new_current") == F.lit(NEW)) & (F.col("status") == F.lit(PAID))
+    existing = (F.col("new_current") == F.lit(EXISTING)) & not_overdue()
+    return F.when(new_paid, F.lit("0.07").cast("decimal(3,2)")).when(existing, _tier(F.col("sum")))
+
+
 def _bonus_per_manager(rated: DataFrame) -> DataFrame:
     return (
         rated.where(F.col("sale").isNotNull())
@@ -352,13 +359,42 @@ def bonus_carryover_full_rules(deals: DataFrame, cutoff: dt.datetime = BONUS_CUT
         & (F.col("document") == F.lit(ORIGINAL))
         & (F.col("receiving_date") >= F.lit(cutoff))
     )
-    rate = F.when(
-        (F.col("new_current") == F.lit(NEW)) & (F.col("status") == F.lit(PAID)), F.lit("0.07").cast("decimal(3,2)")
-    ).when((F.col("new_current") == F.lit(EXISTING)) & not_overdue(), _tier(F.col("sum")))
-    rated = eligible.withColumn("_rate", rate).where(F.col("_rate").isNotNull())
+    rated = eligible.withColumn("_rate", _bonus_rate()).where(F.col("_rate").isNotNull())
     return _bonus_per_manager(rated)
 
 
+def bonus_ledger(deals: DataFrame) -> DataFrame:
+    """Monthly bonus account of each manager: ``sale, month, opening, earned, paid, closing``.
+
+    A deal with an original contract earns its bonus in its report month, at the rates of
+    :func:`bonus_carryover_full_rules`. The bonus is paid in the month in which the original
+    arrived, but not before it was earned. Months run without gaps from the first with
+    earnings to the last with a payment; what is not paid yet is carried to the next month.
+    Deals are summed per manager and month first, so only that small table is accumulated.
+    """
+    amount = "decimal(28,4)"
+    earned_in, received_in = F.trunc("report_date", "month"), F.trunc("receiving_date", "month")
+    rated = deals.where(F.col("document") == F.lit(ORIGINAL)).select(
+        "sale", earned_in.alias("earned_in"), received_in.alias("received_in"), (F.col("sum") * _bonus_rate()).alias("bonus")
+    )
+    sums = rated.dropna().groupBy("sale", "earned_in", "received_in").agg(F.sum("bonus").cast(amount).alias("bonus"))
+    nothing = F.lit(0).cast(amount)
+    earned = sums.select("sale", F.col("earned_in").alias("month"), F.col("bonus").alias("earned"), nothing.alias("paid"))
+    paid = sums.select("sale", F.greatest("earned_in", "received_in").alias("month"), nothing.alias("earned"), F.col("bonus").alias("paid"))
+    moved = earned.unionByName(paid).groupBy("sale", "month").agg(F.sum("earned").alias("earned"), F.sum("paid").alias("paid"))
+    span = moved.groupBy("sale").agg(F.min("month").alias("first"), F.max("month").alias("last"))
+    calendar = span.select("sale", F.explode(F.sequence("first", "last", F.expr("interval 1 month"))).alias("month"))
+    filled = calendar.join(moved, ["sale", "month"], "left").fillna(0, ["earned", "paid"])
+    so_far = Window.partitionBy("sale").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    closing = F.sum(F.col("earned") - F.col("paid")).over(so_far)
+    return filled.withColumn("closing", closing).select(
+        "sale", "month", *[c.cast(amount).alias(n) for n, c in {
+            "opening": F.col("closing") - F.col("earned") + F.col("paid"),
+            "earned": F.col("earned"), "paid": F.col("paid"), "closing": F.col("closing"),
+        }.items()]
+    )
+
+
 # ---------------------------------------------------------------- jobs over a folder
 
 
@@ -455,3 +491,8 @@ def bonus_carryover_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def bonus_carryover_full_rules_job(spark: SparkSession, folder: str) -> DataFrame:
     return bonus_carryover_full_rules(_deals(spark, folder))
+
+
+def bonus_ledger_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly bonus account of each manager, written as a table."""
+    return write_new_table(bonus_ledger(_deals(spark, folder)), "bonus_ledger")

@@ -205,3 +205,21 @@ LABEL_VARIANTS_SQL = _with_deals("""
 SELECT c.column_name, c.value, w.canonical, c.n
 FROM counts c JOIN words w ON w.column_name = c.column_name AND lower(trim(c.value)) = lower(w.canonical)
 WHERE c.value <> w.canonical""")
+
+BONUS_LEDGER_SQL = _with_deals(f"""
+, bonuses AS (
+    SELECT sale, date_trunc('month', report_date) AS earned_in,
+           greatest(date_trunc('month', report_date), date_trunc('month', receiving_date)) AS paid_in,
+           sum * CASE WHEN new_current = 'новая' AND status = 'ОПЛАЧЕНО' THEN 0.07
+                      WHEN new_current = 'текущая' AND {_NOT_OVERDUE} THEN CASE WHEN sum > 10000 THEN 0.05 ELSE 0.03 END
+                 END AS bonus
+    FROM deals WHERE document = 'оригинал' AND receiving_date IS NOT NULL AND report_date IS NOT NULL AND sale IS NOT NULL
+), months AS (
+    SELECT sale, CAST(unnest(generate_series(CAST(min(earned_in) AS TIMESTAMP), CAST(max(paid_in) AS TIMESTAMP), INTERVAL 1 MONTH)) AS DATE) AS month
+    FROM bonuses WHERE bonus IS NOT NULL GROUP BY sale
+)
+SELECT m.sale, m.month,
+       coalesce(sum(bonus) FILTER (earned_in < month), 0) - coalesce(sum(bonus) FILTER (paid_in < month), 0) AS opening,
+       coalesce(sum(bonus) FILTER (earned_in = month), 0) AS earned, coalesce(sum(bonus) FILTER (paid_in = month), 0) AS paid,
+       coalesce(sum(bonus) FILTER (earned_in <= month), 0) - coalesce(sum(bonus) FILTER (paid_in <= month), 0) AS closing
+FROM months m JOIN bonuses b ON b.sale = m.sale GROUP BY m.sale, m.month""")

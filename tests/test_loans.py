@@ -37,6 +37,8 @@ ORACLE_PAIRS = [
     (loans.date_anomalies_job, q.DATE_ANOMALIES_SQL),
     (loans.payment_arrival_order_job, q.PAYMENT_ARRIVAL_ORDER_SQL),
     (loans.misscaled_plan_candidates_job, q.MISSCALED_PLAN_CANDIDATES_SQL),
+    (loans.instalment_settlement_job, q.INSTALMENT_SETTLEMENT_SQL),
+    (loans.vintage_curves_job, q.VINTAGE_CURVES_SQL),
 ]
 
 

@@ -30,6 +30,7 @@ ORACLE_PAIRS = [
     (sales.bonus_carryover_full_rules_job, q.BONUS_CARRYOVER_FULL_RULES_SQL),
     (sales.adjacent_duplicates_job, q.ADJACENT_DUPLICATES_SQL),
     (sales.label_variants_job, q.LABEL_VARIANTS_SQL),
+    (sales.bonus_ledger_job, q.BONUS_LEDGER_SQL),
 ]
 
 
@@ -141,3 +142,19 @@ def test_clean_deals_ignore_partitioning(spark, sf001):
     base = sorted(tuple(r) for r in sales.clean_deals(sheet).collect())
     shuffled = sales.clean_deals(sheet.repartition(11).sortWithinPartitions("client_id"))
     assert sorted(tuple(r) for r in shuffled.collect()) == base
+
+
+def test_bonus_ledger_carries_what_is_not_paid(spark):
+    """Made-up deals: a late original, one that came early, one never received and a copy."""
+    def deal(sale, amount, kind, status, report, received, document="оригинал"):
+        return ("a", 1, 1, Decimal(amount), status, sale, kind, document, received, report)
+
+    may, june, august = dt.date(2021, 5, 1), dt.date(2021, 6, 1), dt.datetime(2021, 8, 9, 12)
+    deals = spark.createDataFrame([
+        deal("A", 1000, "новая", "ОПЛАЧЕНО", may, august), deal("A", 1000, "новая", "ОПЛАЧЕНО", may, august),
+        deal("A", 20000, "текущая", None, june, dt.datetime(2021, 4, 30)), deal("A", 500, "новая", "В РАБОТЕ", may, august),
+        deal("A", 9, "новая", "ОПЛАЧЕНО", may, None), deal("a", 10000, "текущая", "ОПЛАЧЕНО", may, dt.datetime(2021, 5, 2)),
+        deal("B", 100, "текущая", "ПРОСРОЧЕНО", may, august), deal("B", 100, "новая", "ОПЛАЧЕНО", may, august, "копия"),
+    ], sales.CLEAN_SCHEMA)
+    got = [(r.sale, r.month.month, *map(int, r[2:])) for r in sales.bonus_ledger(deals).orderBy("sale", "month").collect()]
+    assert got == [("A", 5, 0, 140, 0, 140), ("A", 6, 140, 1000, 1000, 140), ("A", 7, 140, 0, 0, 140), ("A", 8, 140, 0, 140, 0), ("a", 5, 0, 300, 300, 0)]
