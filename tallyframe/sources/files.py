@@ -12,6 +12,9 @@ import io
 import re
 import zipfile
 import xml.etree.ElementTree as ET
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from urllib.parse import unquote
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -21,25 +24,59 @@ from pyspark.sql import types as T
 from tallyframe.session import shared_dir
 
 
-def scan_csv(spark: SparkSession, path: str, schema=None, encoding: str = "UTF-8", infer: bool = False, line_breaks: bool = False) -> DataFrame:
-    """A CSV file or folder with a header row; quoted fields may hold commas and quotes.
+# Quotes inside a cell are doubled, and white space and backslashes are text like any other.
+CSV_FORMAT = {
+    "header": "true",
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
-    With ``line_breaks`` they may hold line breaks too; each file is then read by one task.
-    Without a schema every column is text unless ``infer`` asks Spark to sample types.
+
+def scan_csv(spark: SparkSession, path: str, schema=None, encoding: str = "UTF-8", infer: bool = False, line_breaks: bool = True) -> DataFrame:
+    """A CSV file or folder with header rows; quoted cells may hold commas, quotes and line breaks.
+
+    With a schema, columns are found by the names in the header of each file, so their order
+    may differ from file to file and further columns are left out; a file that lacks one
+    raises ``ValueError``. Empty cells are null. Without a schema every column is text unless
+    ``infer`` asks Spark to sample types, and all files must have the columns of the first.
+
+    Each file is read by one task, since a line break may stand in a cell. Where none does,
+    ``line_breaks=False`` lets Spark split large files.
     """
-    reader = (
-        spark.read.option("header", "true")
-        .option("escape", '"')
-        .option("multiLine", str(line_breaks).lower())
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .option("encoding", encoding)
-    )
-    if schema is not None:
-        reader = reader.schema(schema)
-    elif infer:
-        reader = reader.option("inferSchema", "true")
-    return reader.csv(path)
+    reader = spark.read.options(**CSV_FORMAT, multiLine=line_breaks, encoding=encoding)
+    if schema is None:
+        return reader.option("inferSchema", str(infer).lower()).csv(path)
+
+    def header(file: str) -> tuple:
+        return tuple(spark.read.options(**CSV_FORMAT, multiLine=line_breaks, encoding=encoding).csv(file).columns)
+
+    files = [unquote(file) for file in spark.read.text(path).inputFiles()]
+    layouts = {}
+    # Spark reads no more than the first row of a file for its header.
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        for file, names in zip(files, pool.map(header, files)):
+            missing = [name for name in schema.names if name not in names]
+            if names and missing:
+                raise ValueError(f"{file} has no column {', '.join(missing)}")
+            if names:
+                layouts.setdefault(names, []).append(file)
+    parts = []
+    for names, same in layouts.items():
+        fields = [schema[name] if name in schema.names else T.StructField(name, T.StringType()) for name in names]
+        parts.append(reader.schema(T.StructType(fields)).csv(same).select(*schema.names))
+    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], schema)
+
+
+def write_csv(df: DataFrame, path: str, rows_per_file: int = 1_000_000, mode: str = "errorifexists") -> None:
+    """Writes a table as CSV files that :func:`scan_csv` reads back cell for cell.
+
+    Only empty text changes: it comes back as null. Times keep their microseconds. Files are
+    bounded in rows, as each is read by one task.
+    """
+    times = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    df.write.options(**CSV_FORMAT, **times, quoteAll=True, maxRecordsPerFile=rows_per_file).mode(mode).csv(path)
 
 
 def with_row_number(df: DataFrame, name: str = "row_no", order_by=None) -> DataFrame:

@@ -15,7 +15,8 @@ from tallyframe.sources.files import scan_csv
 def read_table(spark: SparkSession, folder: str, name: str, schema=None) -> DataFrame:
     """Reads ``<folder>/<name>.parquet``, or ``<name>.csv`` where there is no such file.
 
-    With a schema, the file must match it; a CSV without one gives text columns.
+    With a schema, the file must match it; CSV columns are matched by name, and a CSV
+    without a schema gives text columns.
     """
     path = f"{folder.rstrip('/')}/{name}"
     reader = spark.read if schema is None else spark.read.schema(schema)

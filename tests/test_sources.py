@@ -1,12 +1,14 @@
+import datetime as dt
 import os
 import tempfile
 import zipfile
 from xml.sax.saxutils import escape
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyframe.plans import loans, sales, tracks
-from tallyframe.sources.files import decode_workbook, scan_csv, scan_workbooks, with_row_number
+from tallyframe.sources.files import decode_workbook, scan_csv, scan_workbooks, with_row_number, write_csv
 from tallyframe.sources.tables import list_table_files, scan_catalog
 
 
@@ -162,3 +164,41 @@ def test_jobs_read_csv_where_there_is_no_parquet(spark, sf0001):
     for job in (loans.overdue_counts_by_status_job, tracks.top_artists_job):
         rows = _rows(job(spark, sf0001))
         assert rows and _rows(job(spark, folder)) == rows
+
+
+# Made-up cells that CSV readers are known to trip over.
+ODD_CELLS = [
+    "a,b", 'say "hi"', '"', '""', "\\", 'a\\"', "\\,", "two\nlines", "two\r\nlines", "\r", "\n", " both ends\t", "n/a", "None", "NULL",
+    "#1", "\x00", '\x00"', "\ufeff", "\u2028", "é😀", "", None,
+]
+
+
+def test_csv_keeps_every_cell(spark):
+    rows = [(cell, i, dt.datetime(2022, 1, 1, 0, 0, 0, i + 1), i / 7, cell) for i, cell in enumerate(ODD_CELLS)] + [(None,) * 5] * 2
+    table = spark.createDataFrame(rows, "a string, i long, at timestamp_ntz, x double, b string").repartition(3)
+    for df in (table, table.select("a")):
+        path = os.path.join(_fresh(), "with space.csv")
+        write_csv(df, path, rows_per_file=4)
+        back = scan_csv(spark, path, df.schema)
+        assert back.schema == df.schema and back.count() == len(rows)
+        assert sorted(map(repr, back.collect())) == sorted(map(repr, df.replace("", None).collect()))
+
+
+def test_csv_columns_go_by_name(spark):
+    path = os.path.join(_fresh(), "t.csv")
+    table = spark.createDataFrame([(1, "x", 0.5), (2, "y", None)], "i long, s string, v double")
+    write_csv(table, path)
+    write_csv(table.select("v", F.lit("more").alias("extra"), "s", "i"), path, mode="append")
+    assert sorted(map(str, scan_csv(spark, path, table.schema).collect())) == sorted(map(str, table.collect() * 2))
+    assert scan_csv(spark, path, table.schema).select("s").distinct().count() == 2
+    write_csv(table.select("i", "v"), path, mode="append")
+    with pytest.raises(ValueError, match="no column s"):
+        scan_csv(spark, path, table.schema)
+
+
+def test_csv_without_rows(spark):
+    path = os.path.join(_fresh(), "t.csv")
+    table = spark.createDataFrame([], "i long, s string")
+    write_csv(table, path)
+    back = scan_csv(spark, path, table.schema)
+    assert back.schema == table.schema and back.count() == 0
