@@ -14,9 +14,9 @@ import argparse
 import inspect
 import sys
 
-from tallyframe.plans import loans, sales, song_links, tracks
+from tallyframe.plans import loans, overdue_risk, sales, song_links, tracks
 
-MODULES = {"loans": loans, "sales": sales, "tracks": tracks, "song_links": song_links}
+MODULES = {"loans": loans, "overdue_risk": overdue_risk, "sales": sales, "tracks": tracks, "song_links": song_links}
 
 
 def jobs() -> dict:

@@ -4,8 +4,11 @@ import datetime as dt
 import random
 from decimal import Decimal
 
+import pytest
+from pyspark.sql import functions as F
+
 from tallyframe.operators.joins import first_day_reached
-from tallyframe.plans import loans
+from tallyframe.plans import loans, overdue_risk
 
 DAY = dt.datetime(2022, 11, 1)
 
@@ -65,3 +68,40 @@ def test_vintages_have_every_age(spark):
         ("2022-09", 0, 3, 0, 0.0), ("2022-09", 1, 3, 1, 1 / 3), ("2022-09", 2, 3, 2, 2 / 3), ("2022-09", 3, 3, 2, 2 / 3),
         ("2022-11", 0, 1, 1, 1.0), ("2022-11", 1, 1, 1, 1.0),
     ]
+
+
+def test_facts_are_those_of_a_week_before(spark):
+    orders = [(1, -90, None), (2, -90, 25), (3, -90, -20)]
+    plan = [(1, 0, 10.0), (1, 8, 20.0), (1, 15, 40.0), (2, 0, 10.0), (2, 30, 20.0), (3, 0, 5.0)]
+    early = [(1, 6.9, 10.0), (2, -1, 20.0)]
+    facts = overdue_risk.known_facts(*book(spark, orders, plan, early))
+    got = {(r.order_id, (r.plan_at - DAY).days): (r.is_overdue, *r[3:]) for r in facts.collect()}
+    assert overdue_risk.FACTS == tuple(facts.columns[3:])
+    assert got == {
+        (1, 0): (True, 0.5, 0.5, 1, 0, 0, 0, 1),
+        (1, 8): (True, 1, 1, 0, 1, 0, 0.5, 1),
+        # The instalment of day 8 has fallen due a week before, but its day had not ended.
+        (1, 15): (True, 1, 1, 0, 1, 0, 0.25, 0.75),
+        (2, 0): (False, 0.5, 0.5, 1, 0, 0, 0, 1),
+    }
+    # Of each instalment, only the outcome depends on what happens in its last week.
+    later = overdue_risk.known_facts(*book(spark, [(1, -90, 15), *orders[1:]], plan, early + [(1, 8.0, 30.0)]))
+    changed = {(r.order_id, (r.plan_at - DAY).days): (r.is_overdue, *r[3:]) for r in later.collect()}
+    assert [k for k in got if got[k][1:] != changed[k][1:]] == [] and not changed[1, 15][0]
+
+
+def test_risk_beats_the_last_outcome(spark, sf001):
+    scored = overdue_risk.overdue_risk_job(spark, sf001)
+    facts = overdue_risk.known_facts(*loans.load_loans(spark, sf001).values()).where(F.col("plan_at") >= F.lit(overdue_risk.LEARNED_BEFORE))
+    plain = facts.select("is_overdue", F.col("last_overdue").alias("risk"))
+    assert scored.count() == plain.count() and scored.where("risk between 0 and 1").count() == plain.count()
+    assert overdue_risk.area_under_roc(scored) > overdue_risk.area_under_roc(plain)
+
+
+@pytest.mark.parametrize("plan", [[], [(1, 3, 5.0)], [(1, -60, 5.0)], [(1, -60, 5.0), (1, 3, 9.0)]])
+def test_outcomes_that_are_all_alike(spark, plan):
+    facts = overdue_risk.known_facts(*book(spark, [(1, -90, None)], plan, [])).checkpoint()
+    past = facts.where(F.col("plan_at") < F.lit(DAY))
+    scored = overdue_risk.risks(overdue_risk.learn(past), facts)
+    assert [0 <= r.risk <= 1 for r in scored.collect()] == [True] * len(plan)
+    assert overdue_risk.area_under_roc(scored) is None
