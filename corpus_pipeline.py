@@ -14,11 +14,18 @@ from tallyframe.llm import benchmark, jaccard, pieces, queries, secrets, toxicit
 from tallyframe.sources.tables import read_table, write_new_table
 
 
+def _aside(docs: DataFrame) -> dict[str, str]:
+    """Names under which further columns pass a stage, so that none clashes with one it adds."""
+    return {name: f"_own_{i}" for i, name in enumerate(docs.columns) if name not in ("doc_id", "text")}
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leaves out texts that are more likely toxic than not."""
     labels = read_table(spark, folder, "labels").where(~queries.is_held_out())
     model = toxicity.fit(read_table(spark, folder, "documents"), labels)
-    return toxicity.score(docs, model).where("toxicity < 0.5").select(docs.columns)
+    aside = _aside(docs)
+    kept = toxicity.score(docs.withColumnsRenamed(aside), model).where("toxicity < 0.5")
+    return kept.select([F.col(aside.get(name, name)).alias(name) for name in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -44,10 +51,13 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def blank_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Replaces secrets by a mark and counts the characters anew."""
-    clean = secrets.redact(secrets.find_secrets(docs))
-    changed = F.size("secrets") > 0
-    return clean.withColumn("n_chars", F.when(changed, F.char_length("text").cast("long")).otherwise(F.col("n_chars"))).select(docs.columns)
+    """Replaces secrets by a mark and counts the characters anew, where a column ``n_chars`` holds them."""
+    aside = _aside(docs)
+    clean = secrets.redact(secrets.find_secrets(docs.withColumnsRenamed(aside)))
+    columns = {name: F.col(aside.get(name, name)) for name in docs.columns}
+    if "n_chars" in columns:
+        columns["n_chars"] = F.when(F.size("secrets") > 0, F.char_length("text").cast("long")).otherwise(columns["n_chars"])
+    return clean.select([column.alias(name) for name, column in columns.items()])
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
