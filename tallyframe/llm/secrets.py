@@ -41,6 +41,7 @@ RULES = (
     Rule("code_host", r"gh[oprsu]_[A-Za-z0-9]{36,}"),
 )
 MOST_STRINGS = 64
+RUN = 64
 
 
 def trigram_query(pattern: str) -> list[list[list[str]]]:
@@ -119,18 +120,35 @@ def _spans(rule: Rule) -> Column:
     whole = F.transform(F.regexp_extract_all("text", pattern, F.lit(0)), lambda x: F.char_length(x))
     secret = F.transform(F.regexp_extract_all("text", pattern, F.lit(rule.secret)), lambda x: F.char_length(x))
     parts = F.arrays_zip(between.alias("gap"), whole.alias("size"), secret.alias("secret"))
+    length = lambda x: x["gap"] + F.coalesce(x["size"], F.lit(0))
     none = F.array().cast("array<struct<start:int,end:int,secret:int>>")
 
     def step(state, x):
-        start = state["at"] + x["gap"]
-        end = start + F.coalesce(x["size"], F.lit(0))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(F.struct(start.alias("start"), end.alias("end"), x["secret"].alias("secret")))).alias("spans"))
-
-    found = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda s: s["spans"])
+        end = state["at"] + length(x)
+        span = F.struct((state["at"] + x["gap"]).alias("start"), end.alias("end"), x["secret"].alias("secret"))
+        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
+
+    def placed(parts: Column) -> Column:
+        """Adding to an array copies it, so matches are placed in short runs, after the runs' own starts."""
+        runs = F.transform(F.sequence(F.lit(0), F.floor((F.size(parts) - 1) / RUN).cast("int")), lambda i: F.slice(parts, i * RUN + 1, RUN))
+        sizes = F.transform(runs, lambda run: F.aggregate(run, F.lit(0), lambda total, x: total + length(x)))
+        starts = F.aggregate(sizes, F.array(F.lit(0)), lambda at, n: F.concat(at, F.array(F.element_at(at, -1) + n)), lambda at: F.slice(at, 1, F.size(at) - 1))
+        return F.flatten(F.zip_with(runs, starts, lambda run, at: F.aggregate(run, F.struct(at.alias("at"), none.alias("spans")), step, lambda s: s["spans"])))
+
+    # As the one element of an array, the parts are computed once and not for every run.
+    found = F.flatten(F.transform(F.array(parts), placed))
     long_enough = F.filter(found, lambda x: x["secret"] >= rule.least)
     return F.transform(long_enough, lambda x: F.struct(x["start"].alias("start"), F.lit(rule.kind).alias("kind"), x["end"].alias("end")))
 
 
+def _unused(rows: DataFrame, name: str) -> str:
+    """``name`` after as many underscores as make it differ from all columns."""
+    taken = {c.lower() for c in rows.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def find_secrets(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """All columns of ``documents`` plus ``secrets``, an array of ``start, kind, end``.
 
@@ -141,18 +159,19 @@ def find_secrets(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataF
     queries = {rule: trigram_query(rule.pattern) for rule in rules}
     grams = sorted({g for query in queries.values() for clause in query for one in clause for g in one})
     own = documents.drop("secrets")
+    key, flags = (_unused(own, name) for name in ("key", "held"))
     held = F.struct(*[_holds(query).alias(rule.kind) for rule, query in queries.items() if query])
-    candidates = postings(documents, grams).groupBy("doc_id").agg(F.collect_set("gram").alias("grams")).select(F.col("doc_id").alias("_key"), held.alias("_held")) if grams else None
+    candidates = postings(documents, grams).groupBy("doc_id").agg(F.collect_set("gram").alias("grams")).select(F.col("doc_id").alias(key), held.alias(flags)) if grams else None
     if candidates is not None:
-        wanted = functools.reduce(lambda a, b: a | b, [F.col(f"_held.{rule.kind}") for rule, query in queries.items() if query])
-        own = own.join(candidates.where(wanted).hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col("_key")), "left")
+        wanted = functools.reduce(lambda a, b: a | b, [F.col(f"{flags}.{rule.kind}") for rule, query in queries.items() if query])
+        own = own.join(candidates.where(wanted).hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col(key)), "left")
     none = F.array().cast("array<struct<start:int,kind:string,end:int>>")
-    found = [F.coalesce(F.when(F.col(f"_held.{rule.kind}"), _spans(rule)) if query else _spans(rule), none) for rule, query in queries.items()]
+    found = [F.coalesce(F.when(F.col(f"{flags}.{rule.kind}"), _spans(rule)) if query else _spans(rule), none) for rule, query in queries.items()]
     order = F.create_map(*[x for i, rule in enumerate(rules) for x in (F.lit(rule.kind), F.lit(i))])
     ordered = F.array_sort(F.transform(F.concat(*found), lambda x: F.struct(x["start"].alias("start"), order[x["kind"]].alias("rank"), x["end"].alias("end"))))
     kinds = F.array(*[F.lit(rule.kind) for rule in rules])
     secrets = F.transform(ordered, lambda x: F.struct(x["start"].alias("start"), F.element_at(kinds, x["rank"] + 1).alias("kind"), x["end"].alias("end")))
-    return own.withColumn("secrets", secrets).drop("_key", "_held")
+    return own.withColumn("secrets", secrets).drop(key, flags)
 
 
 def redact(found: DataFrame, mark: str = "[secret]") -> DataFrame:
