@@ -7,6 +7,7 @@ N words of any kind. It is compiled to an automaton over words; all other wordin
 
 from __future__ import annotations
 
+import pkgutil
 import re
 from typing import Iterator, NamedTuple
 
@@ -30,8 +31,22 @@ _BSD_DISCLAIMER = (
     "OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR "
     "OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."
 )
+_GNU_NOTICE = (
+    "is free software; you can redistribute it and/or modify it under the terms of the GNU {name} as published by the Free Software "
+    "Foundation<<beginOptional>>, either<<endOptional>> version {version}<<beginOptional>> of the License<<endOptional>><<beginOptional>>, or (at your option) any later version<<endOptional>>"
+)
+_GNU_LICENSES = {
+    "gpl-2-terms": ("General Public License", "2"),
+    "gpl-3-terms": ("General Public License", "3"),
+    "agpl-3-terms": ("Affero General Public License", "3"),
+    "lgpl-2-terms": ("Lesser General Public License", "2 of the License"),
+    "lgpl-2.1-terms": ("Lesser General Public License", "2.1"),
+    "lgpl-3-terms": ("Lesser General Public License", "3"),
+}
 TEMPLATES = {
     "apache-2-notice": "Licensed under the Apache License, Version 2.0 <<beginOptional>>(the \"License\"); you may not use this file except in compliance with the License<<endOptional>>",
+    "apache-2-text": pkgutil.get_data(__package__, "apache_2_terms.txt").decode(),
+    **{label: _GNU_NOTICE.format(name=name, version=version) for label, (name, version) in _GNU_LICENSES.items()},
     "cc-by-nc-notice": "<<beginOptional>>This <<var;most=3>> is<<endOptional>> licensed under <<beginOptional>>a<<endOptional>> CC BY-NC <<var;most=2>>",
     "gpl-3-notice": "This <<var;most=3>> is licensed under the GNU General Public License, version 3 <<beginOptional>>or any later version<<endOptional>>",
     "mit-notice": "<<beginOptional>>This <<var;most=3>> is<<endOptional>> <<var;most=1>> under the MIT License",
