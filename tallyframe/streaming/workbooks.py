@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.plans import sales
+from tallyframe.streaming.files import read_landing
 from tallyframe.streaming.sinks import append_batch, read_batches
 
 
@@ -29,15 +30,12 @@ def start_ingest(
     landing: str,
     table: str,
     checkpoint: str,
-    max_files_per_trigger: int = 1,
+    batch_bytes: int | None = None,
     available_now: bool = True,
 ):
-    """Starts ingesting the workbook files of ``landing`` into the deal table ``table``."""
-    sheets = (
-        spark.readStream.schema(sales.RAW_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(landing)
-    )
+    """Starts ingesting the workbook files of ``landing`` into the deal table ``table``, in micro-batches
+    of ``batch_bytes`` (see :func:`tallyframe.streaming.files.read_landing`)."""
+    sheets = read_landing(spark, sales.RAW_SCHEMA, landing, batch_bytes)
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         append_batch(clean_batch(batch), table, batch_id)
@@ -52,10 +50,10 @@ def read_deals(spark: SparkSession, table: str) -> DataFrame:
     return read_batches(spark, table).select(*sales.CLEAN_COLUMNS)
 
 
-def ingest_folder(spark: SparkSession, landing: str, work: str, max_files_per_trigger: int = 1) -> DataFrame:
+def ingest_folder(spark: SparkSession, landing: str, work: str, batch_bytes: int | None = None) -> DataFrame:
     """Ingests every workbook file in ``landing`` and returns the deal table; ``work``
     holds the checkpoint and the table."""
-    query = start_ingest(spark, landing, f"{work}/deals", f"{work}/checkpoint", max_files_per_trigger)
+    query = start_ingest(spark, landing, f"{work}/deals", f"{work}/checkpoint", batch_bytes)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

@@ -1,5 +1,6 @@
 import datetime as dt
 import os
+import random
 import tempfile
 
 from tallyframe.plans import loans, sales
@@ -43,6 +44,28 @@ def test_overdue_stream_survives_restart(spark):
     assert partial != expected
 
 
+def test_counts_follow_every_batch(spark):
+    # Invented loans; payments come in any order, some twice, so counts rise and fall between batches.
+    pick = random.Random(6)
+    day = lambda n, hour=0: dt.datetime(2021, 1, 1, hour) + dt.timedelta(days=n)
+    loan = lambda: pick.choice([None, *range(1, 12)])
+    orders = [(i, day(0), day(0), day(40) if i % 3 == 0 else None) for i in range(1, 12)]
+    plan = [(i, day(10 * k), 50.0 * k) for i in (None, *range(1, 12)) for k in range(1, 7)]
+    pays = [(loan(), day(pick.randint(0, 60), pick.randint(0, 23)), pick.choice([10.0, 55.25, 120.5])) for _ in range(90)]
+    pays += pays[:20]
+    frame = lambda name, rows: spark.createDataFrame([dict(zip(columns[name], r)) for r in rows], loans.RAW_SCHEMAS[name])
+    columns = {"loan_orders": ["order_id", "created_at", "put_at", "closed_at"], "loan_plan": ["order_id", "plan_at", "plan_sum_total"], "loan_payments": ["order_id", "paid_at", "paid_sum"]}
+    tables = [frame("loan_orders", orders), frame("loan_plan", plan)]
+    work = _fresh("batches")
+    for i in range(3):
+        upto = pays[: 40 * (i + 1)]
+        frame("loan_payments", upto[40 * i :]).coalesce(1).write.parquet(os.path.join(work, "landing", f"part{i}"))
+        payments.start_overdue_counts(spark, *tables, f"{work}/landing/*", f"{work}/counts", f"{work}/ck").awaitTermination()
+        expected = loans.counts_by_status(loans.overdue_instalments(*tables, frame("loan_payments", upto)))
+        got = payments.current_counts(spark, f"{work}/counts")
+        assert _sorted(got) == _sorted(expected) and got.columns == expected.columns
+
+
 def test_workbook_stream_processes_each_workbook_once(spark):
     sheet = _sheet(spark)
     work = _fresh("wb")
