@@ -57,6 +57,20 @@ def test_small_boxes_change_nothing(spark):
     assert got == {i: np.argsort(far[i])[1:5].tolist() for i in range(600)}
 
 
+def test_points_stay_off_the_driver(spark, monkeypatch):
+    from tallyframe.operators.neighbours import nearest_points
+
+    places = np.random.default_rng(2).random((2000, 3))
+    table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(places)], "id long, at array<double>")
+    fetched = []
+    for name in ("toArrow", "toPandas", "collect"):
+        whole = getattr(type(table), name)
+        monkeypatch.setattr(type(table), name, lambda self, whole=whole: fetched.append(len(found := whole(self))) or found)
+    found = nearest_points(table, 4, box_size=100)
+    assert max(fetched) < 100
+    assert found.count() == 2000
+
+
 def test_songs_listed_twice_are_one_song(spark):
     table = songs(spark, [("A", "x", [9] * 7), ("B", "x", [8] * 7), ("A", "x", [1] * 7), ("A", "y", [9] * 7)])
     got = {(r.row_no, r.rank): (r.similar_row_no, round(r.distance, 3)) for r in song_links.similar_songs(table).collect()}
