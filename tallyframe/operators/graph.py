@@ -53,12 +53,17 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
     rounds that plain repetition does. It also bounds every single error: no value per weight is
     off by more than the largest change that one plain round would still make, divided by
     (1 - damping).
+
+    The links are dealt out once and then stay where they are; a round moves influences only.
     """
-    shared_dir(links.sparkSession)
-    links = links.select("a", "b", "weight").checkpoint()
+    spark = links.sparkSession
+    shared_dir(spark)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    links = links.select("a", "b", "weight").repartition(parts, "b").sortWithinPartitions("b").persist()
     nodes = links.groupBy("a").agg(F.sum("weight").cast("double").alias("total")).withColumnRenamed("a", "node").checkpoint()
     count = nodes.count()
     if not count:
+        links.unpersist()
         return nodes.select("node", F.col("total").alias("influence"))
     start = (1 - damping) / count
     even = F.lit(1 / count)
@@ -74,5 +79,6 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
         state = plain.select("node", "total", next_.alias("now"), F.col("now").alias("before"))
         factor = 1 / (1 - damping**2 / 2) if first else 1 / (1 - damping**2 * factor / 4)
         first = False
+    links.unpersist()
     whole = plain.agg(F.sum("plain")).first()[0]
     return plain.select("node", (F.col("plain") / F.lit(whole)).alias("influence"))
